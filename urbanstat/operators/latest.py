@@ -46,13 +46,17 @@ def rows_in_latest_year(
     keys: list[str] | None = None,
     year: str = "year",
     max_groups: int = DEFAULT_MAX_BROADCAST_ROWS,
+    latest_years: DataFrame | None = None,
 ) -> DataFrame:
     """All rows (copies kept) whose ``year`` is the greatest year of their group.
 
-    Null keys form their own group.
+    Null keys form their own group. ``latest_years`` (keys and ``year``) may be
+    passed when it is already computed, for instance from per-year totals.
     """
     keys = keys or ["country"]
-    latest = latest_year_per_group(obs, keys, year).select(
+    if latest_years is None:
+        latest_years = latest_year_per_group(obs, keys, year)
+    latest = latest_years.select(
         *[F.col(k).alias(f"_latest_{k}") for k in keys], F.col(year).alias("_latest_year")
     )
     cond = None

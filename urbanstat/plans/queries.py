@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from urbanstat.operators.ingest import observations, typing_failures, valid_measure_rows
 from urbanstat.plans import reports
+from urbanstat.plans.jobs import text_lines
 from urbanstat.plans.storage import scratch_folder
+from urbanstat.sinks.files import read_csv_report, write_csv_report, write_text_report
 from urbanstat.sources.extracts import by_position, read_extract_table
 from urbanstat.sources.lines import parse_extract_lines
 
@@ -160,3 +162,21 @@ def sex_percent_pair_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_profile_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.country_profile(both_observations(spark, data_dir), fm_observations(spark, data_dir))
+
+
+# ---------------------------------------------------------------- sinks
+
+
+def csv_sink_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the country population report as one headerless CSV file and read it back."""
+    out = scratch_folder(spark, "country-population-csv")
+    write_csv_report(reports.country_population(both_observations(spark, data_dir)), out, ["country"])
+    return read_csv_report(spark, out, "country STRING, population DOUBLE")
+
+
+def text_sink_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the million-city counts as tuple-shaped text lines and read them back."""
+    out = scratch_folder(spark, "million-cities-text")
+    counts = reports.million_cities_city_latest(both_observations(spark, data_dir))
+    write_text_report(text_lines("citiesMillion", counts), out)
+    return spark.read.text(out)

@@ -46,17 +46,30 @@ def sex_year_totals(obs: DataFrame) -> DataFrame:
     return grouped_sum(obs, ["country", "sex", "year"]).select("country", "sex", "year", "population")
 
 
+def country_year_totals(obs: DataFrame) -> DataFrame:
+    """``country, year, population, n_rows``: one small row per country and year."""
+    return obs.groupBy("country", "year").agg(
+        F.sum("population").alias("population"), F.count(F.lit(1)).alias("n_rows")
+    )
+
+
+def latest_years(country_years: DataFrame) -> DataFrame:
+    """``country, year``: each country's latest year, from :func:`country_year_totals`."""
+    return country_years.groupBy("country").agg(F.max("year").alias("year"))
+
+
+def population_of_latest_year(country_years: DataFrame) -> DataFrame:
+    """``country, population`` of the latest year, from :func:`country_year_totals`."""
+    return country_years.groupBy("country").agg(F.max_by("population", "year").alias("population"))
+
+
 def country_population(obs: DataFrame) -> DataFrame:
     """Sum of all rows of each country's latest year.
 
     Sums per (country, year) first (map-side combined, tiny), then keeps the
     greatest year's sum; rows are never shuffled by country.
     """
-    return (
-        grouped_sum(obs, ["country", "year"])
-        .groupBy("country")
-        .agg(F.max_by("population", "year").alias("population"))
-    )
+    return population_of_latest_year(country_year_totals(obs))
 
 
 # ---------------------------------------------------------------- country latest
@@ -67,9 +80,17 @@ def latest_period_rows(obs: DataFrame, max_groups: int = DEFAULT_MAX_BROADCAST_R
     return rows_in_latest_year(obs.select("country", "year", "city", "population", "sex"), max_groups=max_groups)
 
 
-def city_totals_latest_period(obs: DataFrame, max_groups: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def city_totals_latest_period(
+    obs: DataFrame,
+    max_groups: int = DEFAULT_MAX_BROADCAST_ROWS,
+    country_latest_years: DataFrame | None = None,
+) -> DataFrame:
     """``country, city, population``: each city's summed rows in its country's latest year."""
-    rows = rows_in_latest_year(obs.select("country", "year", "city", "population"), max_groups=max_groups)
+    rows = rows_in_latest_year(
+        obs.select("country", "year", "city", "population"),
+        max_groups=max_groups,
+        latest_years=country_latest_years,
+    )
     return rows.groupBy("country", "city").agg(F.sum("population").alias("population"))
 
 
