@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from urbanstat.operators.ingest import observations, typing_failures, valid_measure_rows
 from urbanstat.plans import reports
 from urbanstat.plans.jobs import text_lines
+from urbanstat.plans.snapshot import merge_delivery, upsert_snapshot
 from urbanstat.plans.storage import scratch_folder
 from urbanstat.sinks.files import read_csv_report, write_csv_report, write_text_report
 from urbanstat.sources.extracts import by_position, read_extract_table
@@ -180,3 +181,13 @@ def text_sink_query(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = reports.million_cities_city_latest(both_observations(spark, data_dir))
     write_text_report(text_lines("citiesMillion", counts), out)
     return spark.read.text(out)
+
+
+# ---------------------------------------------------------------- snapshot
+
+
+def latest_snapshot_merge_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start a per-city latest snapshot from the both-sexes table and merge the text delivery into it."""
+    location = scratch_folder(spark, "city-snapshot")
+    upsert_snapshot(spark, location, both_observations(spark, data_dir))
+    return merge_delivery(spark, location, extract_lines(spark, data_dir), f"{location}/_rejects")
