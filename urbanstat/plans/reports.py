@@ -129,7 +129,11 @@ def sex_share(obs: DataFrame) -> DataFrame:
     Sums per (country, sex, year) first; the windows then see at most one row
     per label and year of a country.
     """
-    totals = sex_year_totals(obs)
+    return sex_share_from_totals(sex_year_totals(obs))
+
+
+def sex_share_from_totals(totals: DataFrame) -> DataFrame:
+    """``country, sex, ratio`` from per (country, sex, year) totals of :func:`sex_year_totals`."""
     latest = totals.withColumn("_max_year", F.max("year").over(Window.partitionBy("country"))).where(
         F.col("year") == F.col("_max_year")
     )
