@@ -33,6 +33,7 @@ CASES = {
     "city_share_of_country": (q.city_share_query, sql.CITY_SHARE_OF_COUNTRY_SQL),
     "country_profile": (q.country_profile_query, sql.COUNTRY_PROFILE_SQL),
     "stale_cities": (q.stale_cities_query, sql.STALE_CITIES_SQL),
+    "city_growth": (q.city_growth_query, sql.CITY_GROWTH_SQL),
 }
 
 

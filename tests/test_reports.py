@@ -162,3 +162,8 @@ def test_approx_reports(both):
     q = {r.country: r for r in reports.approx_city_size_quantiles(both).collect()}
     assert q["Alba"].n_cities == 8
     assert q["Cyra"].p50 == 12000000.0
+
+
+def test_city_growth(both):
+    got = rows(reports.city_growth(both))
+    assert got == [("Alba", "Aster", 2012, 1000000.0, 2010, 900000.0, 100000.0, 1000000.0 / 900000.0)]

@@ -191,3 +191,8 @@ def latest_snapshot_merge_query(spark: SparkSession, data_dir: str) -> DataFrame
     location = scratch_folder(spark, "city-snapshot")
     upsert_snapshot(spark, location, both_observations(spark, data_dir))
     return merge_delivery(spark, location, extract_lines(spark, data_dir), f"{location}/_rejects")
+
+
+def city_growth_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's change between its own two latest reported years."""
+    return reports.city_growth(both_observations(spark, data_dir))

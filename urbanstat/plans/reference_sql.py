@@ -152,3 +152,11 @@ MILLION_CITIES_TEXT_LINES_SQL = f"""{CITY_LATEST_CTE}
 SELECT '(' || coalesce(country, 'null') || ','
        || CAST(count(*) FILTER (WHERE population >= 1000000) AS VARCHAR) || ')' AS value
 FROM city_latest GROUP BY country"""
+
+CITY_GROWTH_SQL = f"""WITH {TYPED_BOTH},
+city_years AS (SELECT country, city, year, max(population) AS p FROM typed GROUP BY country, city, year),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY country, city ORDER BY year DESC) AS rn FROM city_years)
+SELECT a.country, a.city, a.year, a.p AS population, b.year AS prev_year, b.p AS prev_population,
+       a.p - b.p AS change, a.p / nullif(b.p, 0) AS ratio
+FROM ranked a JOIN ranked b
+  ON a.country IS NOT DISTINCT FROM b.country AND a.city = b.city AND a.rn = 1 AND b.rn = 2"""

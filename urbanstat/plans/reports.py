@@ -293,3 +293,36 @@ def country_profile(both: DataFrame, fm: DataFrame) -> DataFrame:
         "top_cities",
         "female_ratio",
     )
+
+
+# ---------------------------------------------------------------- growth
+
+
+def city_growth(obs: DataFrame) -> DataFrame:
+    """Each city's change between its own two latest reported years.
+
+    A city-year's figure is its largest record, as for the city's latest record.
+    Returns ``country, city, year, population, prev_year, prev_population,
+    change, ratio`` for cities reported in at least two years; ``ratio`` is null
+    when the earlier figure is 0. The two latest years are picked with a group
+    limit before the shuffle, so each task sends at most two rows per city.
+    """
+    per_year = obs.groupBy("country", "city", "year").agg(F.max("population").alias("population"))
+    w = Window.partitionBy("country", "city").orderBy(F.col("year").desc())
+    last_two = per_year.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= 2)
+    pairs = last_two.groupBy("country", "city").agg(
+        F.max(F.when(F.col("_n") == 1, F.col("year"))).alias("year"),
+        F.max(F.when(F.col("_n") == 1, F.col("population"))).alias("population"),
+        F.max(F.when(F.col("_n") == 2, F.col("year"))).alias("prev_year"),
+        F.max(F.when(F.col("_n") == 2, F.col("population"))).alias("prev_population"),
+    )
+    return pairs.where(F.col("prev_year").isNotNull()).select(
+        "country",
+        "city",
+        "year",
+        "population",
+        "prev_year",
+        "prev_population",
+        (F.col("population") - F.col("prev_population")).alias("change"),
+        F.try_divide(F.col("population"), F.col("prev_population")).alias("ratio"),
+    )
