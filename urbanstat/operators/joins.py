@@ -1,23 +1,35 @@
 """Joining a large table with a small one without shuffling the large side.
 
 A table is broadcast only after its row count has been checked against a bound.
-The small side is persisted first so that the check and the join read it once.
-Beyond the bound the join falls back to a shuffle join, where adaptive
-execution splits skewed partitions.
+The small side is first written to a new folder under the session's
+``spark.checkpoint.dir`` and read back: it is computed once, its lineage is cut
+(an executor loss does not recompute the scan behind it), its row count comes
+from file metadata, and no cached plan outlives the call. Beyond the bound the
+join falls back to a shuffle join, where adaptive execution splits skewed
+partitions.
 """
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from urbanstat.plans.storage import scratch_folder
+
 # Default bound for broadcasting a per-country or per-file table.
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
 
+def materialize(df: DataFrame, purpose: str = "intermediate") -> DataFrame:
+    """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and read it back."""
+    spark = df.sparkSession
+    path = scratch_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def checked_small(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Persist ``small`` and report whether it has at most ``max_rows`` rows."""
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    fits = small.limit(max_rows + 1).count() <= max_rows
+    """Materialise ``small`` and report whether it has at most ``max_rows`` rows."""
+    small = materialize(small, "broadcast-side")
+    fits = small.count() <= max_rows
     return small, fits
 
 

@@ -19,7 +19,7 @@ all rows of a country.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from urbanstat.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, join_small
+from urbanstat.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, join_small, materialize
 from urbanstat.operators.latest import latest_record_per_key, rows_in_latest_year
 from urbanstat.operators.ranking import ordered_list, top_k_per_group
 from urbanstat.operators.shares import percent_pair, share_of_group_total
@@ -143,11 +143,14 @@ def sex_share_from_totals(totals: DataFrame) -> DataFrame:
 def city_share_of_country(obs: DataFrame, max_groups: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """``country, city, share``: each city's share of its country's latest-year total.
 
-    The country totals are one row per country and are broadcast to the city
-    totals after a size check.
+    Latest years and country totals both come from one small per country-year
+    aggregate (materialised once), so the extract is scanned twice: once for that
+    aggregate and once for the city totals. Country totals are broadcast to the
+    city totals after a size check.
     """
-    cities = city_totals_latest_period(obs, max_groups)
-    countries = country_population(obs).select(
+    country_years = materialize(country_year_totals(obs), "country-year-totals")
+    cities = city_totals_latest_period(obs, max_groups, country_latest_years=latest_years(country_years))
+    countries = population_of_latest_year(country_years).select(
         F.col("country").alias("_country"), F.col("population").alias("_total")
     )
     joined = join_small(cities, countries, cities["country"].eqNullSafe(F.col("_country")), "inner", max_groups)
