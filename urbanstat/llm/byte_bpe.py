@@ -2,28 +2,29 @@
 
 A text is cut into pre-tokens by the vocabulary's split pattern. In each, the adjacent pair
 with the lowest merge rank is joined until no pair has a rank; of equal ranks the leftmost
-goes first. The pairs wait in one bucket for each rank, and a hierarchy of bitmaps over the
-ranks finds the lowest bucket in use by a few find-first-set steps. A merge only touches its
-two neighbours, and entries that it outdates are skipped when they come up. So a pre-token
-of n bytes takes about n log n steps, where rescanning it for each merge would take n².
-
-Each task encodes its own documents. The encoder (about a megabyte, of the vocabulary's fixed
-size) is sent to each Python worker once, and there it remembers the ids of short pieces of
-text, up to a fixed number, also from one task to the next.
+goes first. The pairs wait in one bucket for each rank, and two levels of bitmaps over the ranks
+find the lowest bucket in use with two find-first-set steps. A merge only touches its two
+neighbours, and entries that it outdates are skipped when they come up. So a pre-token of n
+bytes takes about n steps, where rescanning it for each merge would take n².
+
+One queue serves all new pre-tokens of a stretch of text, laid end to end. Each task encodes
+its own documents. The encoder (about a megabyte, of the vocabulary's fixed size) is sent to each
+Python worker once. There it remembers the ids of pieces of text, up to a fixed number.
+
+Token ids are packed as little-endian unsigned 32-bit integers, as token files hold them:
+``numpy.frombuffer(ids, "<u4")`` reads them.
 """
 
 import base64
 import re
 from collections.abc import Iterator
-from heapq import heappop, heappush
 from math import isqrt
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 # The split pattern that the ranks were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,130 +33,169 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # without such a space can be cut at spaces first, and the pieces are remembered whole.
 SPACE_IN_RUN = re.compile(r" (?:\s|\Z)")
 
-# Pieces and pre-tokens up to this many characters are remembered, this many of them in a task.
-REMEMBERED_LENGTH = 40
-REMEMBERED_WORDS = 400_000
+# Texts in a memory's recent part before that becomes the older one.
+REMEMBERED = 100_000
+# Characters of text whose new pre-tokens share a queue.
+STRETCH = 1 << 22
+# Factor that makes one number of two ids.
+PAIR = 1 << 32
 
 
 class RankQueue:
-    """Positions waiting in one bucket for each merge rank; gives the lowest rank, leftmost first.
+    """Positions waiting in one bucket for each merge rank.
 
-    Two levels of bitmaps cover the ranks: a bit of ``top`` says that a word of ``words`` isn't
-    zero, a bit of a word that a rank's bucket isn't empty.
+    A bit of ``top`` says that a word of ``words`` isn't zero, a bit of a word that a rank's
+    bucket isn't empty.
     """
 
     def __init__(self, ranks: int):
         self.width = isqrt(ranks) + 1
         self.words = [0] * self.width
         self.top = 0
-        self.buckets: dict[int, int | list[int]] = {}  # a lone position stands without a list
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is None:
-            self.buckets[rank] = position
-            word = rank // self.width
-            self.words[word] |= 1 << rank % self.width
-            self.top |= 1 << word
-        elif isinstance(bucket, list):
-            heappush(bucket, position)
+        self.buckets: dict[int, list[np.ndarray]] = {}
+
+    def push(self, rank: int, positions: np.ndarray) -> None:
+        if rank in self.buckets:
+            self.buckets[rank].append(positions)
         else:
-            self.buckets[rank] = [bucket, position] if bucket < position else [position, bucket]
+            self.buckets[rank] = [positions]
+            word, bit = divmod(rank, self.width)
+            self.words[word] |= 1 << bit
+            self.top |= 1 << word
 
-    def pop(self) -> tuple[int, int]:
-        """The next rank and position; only while ``top`` isn't zero."""
+    def pop(self) -> tuple[int, np.ndarray]:
+        """The lowest rank and its positions from left to right, each once; only while ``top`` isn't zero."""
         word = (self.top & -self.top).bit_length() - 1
         bits = self.words[word]
-        lowest = bits & -bits
-        rank = word * self.width + lowest.bit_length() - 1
-        bucket = self.buckets.pop(rank)
-        if isinstance(bucket, list):
-            position = heappop(bucket)
-            self.buckets[rank] = bucket if len(bucket) > 1 else bucket[0]
-            return rank, position
-        self.words[word] = bits ^ lowest
-        if bits == lowest:
-            self.top ^= 1 << word
-        return rank, bucket
+        rank = word * self.width + (bits & -bits).bit_length() - 1
+        self.words[word] = bits & (bits - 1)
+        if not self.words[word]:
+            self.top &= self.top - 1
+        return rank, np.unique(np.concatenate(self.buckets.pop(rank)))
+
+
+class Memory:
+    """Packed ids of texts that came up lately; what has not been wanted for long is forgotten."""
+
+    def __init__(self):
+        self.recent: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+
+    def missing(self, wanted: set[str]) -> list[str]:
+        """The texts whose ids aren't known; those of the others are in ``recent`` now."""
+        if len(self.recent) > REMEMBERED:
+            self.recent, self._older = {}, self.recent
+        absent = wanted.difference(self.recent)
+        again = absent.intersection(self._older)
+        self.recent.update((text, self._older[text]) for text in again)
+        return list(absent.difference(again))
 
 
 class ByteBpe:
     """Encoder and decoder for one vocabulary of byte strings and their ranks."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._ranks = ranks
+        self._source = (ranks, pattern)
         self._tokens = {i: t for t, i in ranks.items()}
         self._split = regex.compile(pattern).findall
-        self._queue = RankQueue(max(ranks.values(), default=0) + 1)
         self._cut_at_spaces = pattern == SPLIT_PATTERN
-        self._words: dict[str, bytes] = {}
-        self._after_space: dict[str, bytes] = {}
-
-    def _merged(self, word: bytes) -> list[int]:
-        """Token ids of one pre-token."""
-        if word in self._ranks:
-            return [self._ranks[word]]
-        rank_of, queue, n = self._ranks.get, self._queue, len(word)
-        push, pop = queue.push, queue.pop
-        after, before = list(range(1, n + 2)), list(range(-1, n))  # the linked list of token starts
-        waiting = [rank_of(word[i : i + 2], -1) for i in range(n - 1)] + [-1, -1]  # rank of the pair that starts here
-        for i, rank in enumerate(waiting):
-            if rank >= 0:
-                push(rank, i)
+        self._stop = max(ranks.values(), default=0) + 1  # stands between pre-tokens and joins with nothing
+        pairs = {}  # two ids, as one number, to the id of what they make
+        for token, rank in ranks.items():
+            for i in range(1, len(token)):
+                left, right = ranks.get(token[:i]), ranks.get(token[i:])
+                if left is not None and right is not None:
+                    pairs[left * PAIR + right] = rank
+        self._pairs = np.array([*sorted(pairs), np.iinfo(np.int64).max])
+        self._pair_ranks = np.array([*(pairs[p] for p in sorted(pairs)), -1])
+        self._bytes = np.array([ranks[bytes([b])] for b in range(256)])
+        # Packed ids of pre-tokens, and of what may follow a space, with the space.
+        self._words, self._after_space = Memory(), Memory()
+
+    def __reduce__(self):
+        return ByteBpe, self._source
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ranks of pairs of tokens, -1 where there is none."""
+        wanted = left * PAIR + right
+        at = np.searchsorted(self._pairs, wanted)
+        return np.where(self._pairs[at] == wanted, self._pair_ranks[at], -1)
+
+    def _merge(self, words: list[bytes]) -> list[bytes]:
+        """Packed token ids of each pre-token."""
+        stop = self._stop
+        # All words end to end, with a stop before the first and after each.
+        sizes = np.array([*map(len, words)], np.int64)
+        tokens = np.full(sizes.sum() + len(words) + 1, stop)
+        stops = np.cumsum([0, *(sizes + 1)])
+        inside = np.ones(len(tokens), bool)
+        inside[stops] = False
+        tokens[inside] = self._bytes[np.frombuffer(b"".join(words), np.uint8)]
+        # The linked list of tokens, and the rank of the pair that starts at each.
+        after, before = np.arange(1, len(tokens) + 1), np.arange(-1, len(tokens) - 1)
+        waiting = np.append(self._rank(tokens[:-1], tokens[1:]), -1)
+        queue = RankQueue(stop)
+
+        def push(places: np.ndarray) -> None:
+            places = places[waiting[places] >= 0]
+            places = places[np.argsort(waiting[places], kind="stable")]
+            ranks = waiting[places]
+            starts = np.flatnonzero(np.append(True, ranks[1:] != ranks[:-1])) if len(ranks) else ranks
+            for rank, first, end in zip(ranks[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(ranks)]):
+                queue.push(rank, places[first:end])
+
+        push(np.arange(len(tokens)))
         while queue.top:
-            rank, at = pop()
-            if waiting[at] != rank:
-                continue  # outdated by an earlier merge
-            gone = after[at]
+            rank, places = queue.pop()
+            places = places[waiting[places] == rank]  # the others were outdated by earlier merges
+            if not len(places):
+                continue
+            overlaps = np.append(False, after[places[:-1]] == places[1:])
+            if overlaps.any():  # of overlapping pairs every second one goes, from the left
+                order = np.arange(len(places))
+                places = places[(order - np.maximum.accumulate(np.where(overlaps, 0, order))) % 2 == 0]
+            gone = after[places]
+            end = after[gone]
+            tokens[places], tokens[gone] = rank, -1
+            after[places], before[end] = end, places
             waiting[gone] = -1
-            end = after[at] = after[gone]
-            waiting[at] = -1
-            if end < n:
-                before[end] = at
-                waiting[at] = rank = rank_of(word[at : after[end]], -1)
-                if rank >= 0:
-                    push(rank, at)
-            left = before[at]
-            if left >= 0:
-                waiting[left] = rank = rank_of(word[left:end], -1)
-                if rank >= 0:
-                    push(rank, left)
-        out, at = [], 0
-        while at < n:
-            out.append(self._ranks[word[at : after[at]]])
-            at = after[at]
+            waiting[places] = self._rank(tokens[places], tokens[end])
+            left = before[places]
+            waiting[left] = self._rank(tokens[left], tokens[places])
+            push(np.concatenate([places, left]))
+        left_over = tokens[tokens >= 0]
+        ends = np.flatnonzero(left_over == stop) * 4
+        packed = left_over.astype("<u4").tobytes()
+        return [packed[a + 4 : b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        cut = [t.split(" ") if self._cut_at_spaces and not SPACE_IN_RUN.search(t) else [t] for t in texts]
+        starts = [self._split(pieces[0]) for pieces in cut]
+        new = self._after_space.missing(set().union(*[pieces[1:] for pieces in cut]))
+        spaced = [self._split(f" {piece}") for piece in new]
+        unknown = self._words.missing(set().union(*starts, *spaced))
+        word, piece = self._words.recent, self._after_space.recent
+        word.update(zip(unknown, self._merge([w.encode("utf-8") for w in unknown])))
+        piece.update((p, b"".join(map(word.__getitem__, found))) for p, found in zip(new, spaced))
+        return [
+            b"".join([*map(word.__getitem__, start), *map(piece.__getitem__, pieces[1:])])
+            for start, pieces in zip(starts, cut)
+        ]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed token ids of whole texts, without special tokens."""
+        out: list[bytes] = []
+        first, size = 0, 0
+        for i, text in enumerate(texts):
+            size += len(text)
+            if size >= STRETCH or i == len(texts) - 1:
+                out += self._encode(texts[first : i + 1])
+                first, size = i + 1, 0
         return out
 
-    def _remember(self, seen: dict[str, bytes], key: str, packed: bytes) -> bytes:
-        if len(key) <= REMEMBERED_LENGTH:
-            if len(seen) >= REMEMBERED_WORDS:
-                seen.clear()
-            seen[key] = packed
-        return packed
-
-    def _word(self, word: str) -> bytes:
-        return self._remember(self._words, word, pack(f"<{len(ids := self._merged(word.encode('utf-8')))}I", *ids))
-
-    def _piece(self, text: str) -> bytes:
-        known, word = self._words.get, self._word
-        return b"".join([known(w) or word(w) for w in self._split(text)])
-
-    def _spaced(self, piece: str) -> bytes:
-        return self._remember(self._after_space, piece, self._piece(f" {piece}"))
-
-    def encode(self, text: str) -> np.ndarray:
-        """Token ids of a whole text, without special tokens."""
-        if self._cut_at_spaces and not SPACE_IN_RUN.search(text):
-            first, *rest = text.split(" ")
-            known, spaced = self._after_space.get, self._spaced
-            packed = self._piece(first) + b"".join([known(p) or spaced(p) for p in rest])
-        else:
-            packed = self._piece(text)
-        return np.frombuffer(packed, "<u4")
-
-    def decode(self, ids: list[int]) -> bytes:
-        """The bytes that the ids stand for."""
-        return b"".join(map(self._tokens.__getitem__, ids))
+    def decode(self, ids: bytes) -> bytes:
+        """The bytes that packed token ids stand for."""
+        return b"".join(map(self._tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -178,31 +218,28 @@ def _with_column(df: DataFrame, field: StructField, column) -> DataFrame:
 
 
 def encode_texts(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """``df`` with the token ids of each whole text; a null text counts as empty and gets no ids.
+    """``df`` with the packed token ids of each whole text; a null text counts as empty and gets no ids.
 
     A column that is already named ``ids`` is replaced.
     """
     bpe = df.sparkSession.sparkContext.broadcast(ByteBpe(load_ranks(ranks_path)))
 
     def column(batch: pa.RecordBatch) -> pa.Array:
-        texts = batch.column(batch.schema.get_field_index(text))
-        found = [bpe.value.encode(t.as_py() or "") for t in texts]
-        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        values = np.concatenate(found or [np.array([], "<u4")]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+        texts = batch.column(batch.schema.get_field_index(text)).fill_null("").to_pylist()
+        return pa.array(bpe.value.encode(texts), pa.binary())
 
-    return _with_column(df, StructField(ids, ArrayType(IntegerType())), column)
+    return _with_column(df, StructField(ids, BinaryType()), column)
 
 
 def decode_ids(df: DataFrame, ranks_path: str, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
-    """``df`` with the bytes that each list of token ids stands for; no bytes for a null list.
+    """``df`` with the bytes that packed token ids stand for; no bytes for null.
 
     A column that is already named ``decoded`` is replaced. An id outside the vocabulary fails.
     """
     bpe = df.sparkSession.sparkContext.broadcast(ByteBpe(load_ranks(ranks_path)))
 
     def column(batch: pa.RecordBatch) -> pa.Array:
-        lists = batch.column(batch.schema.get_field_index(ids))
-        return pa.array([bpe.value.decode(x.values.to_pylist() if x.is_valid else []) for x in lists], pa.binary())
+        packed = batch.column(batch.schema.get_field_index(ids)).fill_null(b"")
+        return pa.array([bpe.value.decode(x.as_py()) for x in packed], pa.binary())
 
     return _with_column(df, StructField(decoded, BinaryType()), column)

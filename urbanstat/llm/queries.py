@@ -5,13 +5,9 @@ one row for each document, page or pair, with digests instead of long texts.
 """
 
 import os
-from hashlib import sha256
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from urbanstat.llm.byte_bpe import decode_ids, encode_texts
 from urbanstat.llm.secret_scan import find_secrets
@@ -43,12 +39,6 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@F.pandas_udf(StringType())
-def _ids_digest(ids: pd.Series) -> pd.Series:
-    """SHA-256 of token ids as little-endian unsigned 32-bit integers."""
-    return ids.map(lambda x: sha256(np.asarray(x, "<u4").tobytes()).hexdigest())
-
-
 def token_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Each document's token count, and digests of its token ids and of the bytes that they decode to."""
     folder = vocabulary or os.environ["TOKENIZER_DIR"]
@@ -57,8 +47,8 @@ def token_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None
     decoded = decode_ids(encode_texts(docs, path).drop("text"), path)
     return decoded.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _ids_digest("token_ids").alias("ids_sha256"),
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
