@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanstat.llm.byte_bpe import decode_ids, encode_texts
+from urbanstat.llm.near_duplicates import near_duplicates
 from urbanstat.llm.secret_scan import find_secrets
 from urbanstat.llm.sharding import hilbert_shards
 
@@ -53,6 +54,11 @@ def token_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None
     )
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by three-word shingles and a similarity of 0.85."""
+    return near_duplicates(documents(spark, data_dir), words=3, percent=85)
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbers and places of each document's secrets; zeros and empty texts where there are none."""
     docs = documents(spark, data_dir)
