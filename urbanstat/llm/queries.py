@@ -10,11 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanstat.llm.byte_bpe import decode_ids, encode_texts
+from urbanstat.llm.decontamination import find_contamination
 from urbanstat.llm.near_duplicates import near_duplicates
+from urbanstat.llm.ordinal_quality import score_documents, train_on_ratings
+from urbanstat.llm.repeated_passages import repeated_passages
 from urbanstat.llm.secret_scan import find_secrets
 from urbanstat.llm.sharding import hilbert_shards
+from urbanstat.llm.surrogates import replace_personal_data
 
 SHARDS = 24
+# Documents at least this likely to have the top grade are worth keeping.
+LEAST_TOP_PROBABILITY = 0.5
+# Replacements stay the same from run to run while this key does; set it to a secret of your own.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "urbanstat")
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -40,18 +48,21 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+def _ranks_path(vocabulary: str | None = None) -> str:
+    return os.path.join(vocabulary or os.environ["TOKENIZER_DIR"], MULTILINGUAL_RANKS)
+
+
+def tokenised(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """``doc_id, n_tokens, token_ids`` of each document; ``vocabulary`` is the folder of the rank files."""
+    encoded = encode_texts(docs.select("doc_id", "text"), _ranks_path(vocabulary))
+    return encoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, and digests of its token ids and of the bytes that they decode to."""
-    folder = vocabulary or os.environ["TOKENIZER_DIR"]
-    path = os.path.join(folder, MULTILINGUAL_RANKS)
-    docs = documents(spark, data_dir).select("doc_id", "text")
-    decoded = decode_ids(encode_texts(docs, path).drop("text"), path)
-    return decoded.select(
-        "doc_id",
-        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    decoded = decode_ids(tokenised(documents(spark, data_dir)), _ranks_path())
+    ids, content = F.sha2("token_ids", 256), F.sha2("decoded", 256)
+    return decoded.select("doc_id", "n_tokens", ids.alias("ids_sha256"), content.alias("decoded_sha256"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +86,28 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     counts = [count(kind) for kind in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(secrets).alias("spans"))
+
+
+def surrogate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with surrogates for personal data."""
+    replaced = replace_personal_data(documents(spark, data_dir), SURROGATE_KEY)
+    return replaced.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def graded_documents(spark: SparkSession, data_dir: str, docs: DataFrame | None = None) -> DataFrame:
+    """Expected grade (0 toxic, 1 poor, 2 good) of each document, and whether it is good enough to keep."""
+    labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    rated = documents(spark, data_dir).select("doc_id", "text").join(labels.select("doc_id", grade.alias("grade")), "doc_id")
+    scored = score_documents(documents(spark, data_dir) if docs is None else docs, train_on_ratings(rated, levels=3))
+    return scored.withColumn("kept", F.col("top_probability") >= LEAST_TOP_PROBABILITY)
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that repeat benchmark items, and which."""
+    return find_contamination(documents(spark, data_dir), spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with another one."""
+    return repeated_passages(documents(spark, data_dir))
