@@ -109,6 +109,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     docs = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     order = ["head", "next", "doc_id", "at"]
     suffixes = docs.mapInPandas(_suffixes, "head long, next long, doc_id long, at int")
+    # Written first, as finding the ranges and dealing the rows out would each make them anew.
+    suffixes = materialize(suffixes, "suffixes")
     ordered = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
     found = ordered.mapInPandas(_neighbours, "edge long, head long, doc_id long, at int, other_id long, other_at int")
     found = materialize(found, "suffix-neighbours")
