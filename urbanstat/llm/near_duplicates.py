@@ -10,7 +10,8 @@ Groups of copies can be very large, so pairs within a group are never listed:
 
 * Documents with equal sets are one class, of which the first document stands for all.
 * In a small bucket of a band all pairs are compared. In a large one each document is compared with
-  a few hubs. These are the documents that share the most buckets: the least changed copies.
+  a hub and, if that gives no link, with a few more. These are the documents that share the most
+  buckets: the least changed copies.
   What two changed copies have in common, they have from there. Copies that share a change also
   meet in the buckets that this change has made, which the hubs aren't in.
 
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from urbanstat.operators.joins import materialize
+from urbanstat.operators.joins import join_small, materialize
 
 # 2**BUCKET_BITS registers; each holds a count of leading zeros and MANTISSA_BITS bits behind them.
 BUCKET_BITS = 7
@@ -132,7 +133,10 @@ def _band_buckets(classes: DataFrame) -> DataFrame:
 
 
 def _pairs_to_compare(members: DataFrame) -> DataFrame:
-    """``hub, doc_id``: all pairs of small buckets; in large ones, each document with the hubs."""
+    """``hub, doc_id, first``: all pairs of small buckets; in large ones, each document with the hubs.
+
+    ``first`` is false for pairs with a second or later hub only.
+    """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shared = materialize(members.join(sizes, "bucket"), "shared-buckets")
     small, large = shared.where(F.col("size") <= SMALL), shared.where(F.col("size") > SMALL)
@@ -142,10 +146,11 @@ def _pairs_to_compare(members: DataFrame) -> DataFrame:
     central = large.groupBy("doc_id").agg(F.sum("size").alias("shared"))
     order = Window.partitionBy("bucket").orderBy(F.desc("shared"), "doc_id")
     ranked = large.join(central, "doc_id").withColumn("place", F.row_number().over(order))
-    hubs = ranked.where(F.col("place") <= HUBS).groupBy("bucket").agg(F.collect_list("doc_id").alias("hubs"))
-    stars = large.join(hubs, "bucket").select(F.explode("hubs").alias("hub"), "doc_id").where("hub != doc_id")
-    ends = [F.least("hub", "doc_id").alias("hub"), F.greatest("hub", "doc_id").alias("doc_id")]
-    return each.unionByName(stars).select(*ends).distinct()
+    hub = F.struct(F.col("doc_id").alias("hub"), (F.col("place") == 1).alias("first"))
+    hubs = ranked.where(F.col("place") <= HUBS).groupBy("bucket").agg(F.collect_list(hub).alias("hubs"))
+    stars = large.join(hubs, "bucket").select("doc_id", F.explode("hubs").alias("h")).select("h.hub", "doc_id", "h.first")
+    pairs = each.withColumn("first", F.lit(True)).unionByName(stars.where("hub != doc_id"))
+    return pairs.groupBy("hub", "doc_id").agg(F.bool_or("first").alias("first"))
 
 
 def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -214,13 +219,20 @@ def near_duplicates(
     classes = signatures.where("digest is not null").groupBy("digest").agg(first.alias("c")).select("digest", "c.*")
     classes = materialize(classes, "set-classes")
     pairs = materialize(_pairs_to_compare(_band_buckets(classes)), "hub-pairs")
+    ids = pairs.select("doc_id").union(pairs.select("hub")).distinct()
+    sets = materialize(_sets(join_small(docs, ids, "doc_id"), words), "shingle-sets")
     marks = classes.select("doc_id", "registers")
-    near = pairs.join(marks, "doc_id").join(marks.toDF("hub", "hub_registers"), "hub")
-    near = near.where(_estimates_clear(percent)("registers", "hub_registers")).select("hub", "doc_id")
-    near = materialize(near, "near-pairs")
-    ids = near.select("doc_id").union(near.select("hub")).distinct()
-    sets = materialize(_sets(docs.join(ids, "doc_id"), words), "shingle-sets")
-    components = connected_components(_linked(_with_sets(near, sets), percent).toDF("a", "b"))
+
+    def links(pairs: DataFrame) -> DataFrame:
+        near = pairs.join(marks, "doc_id").join(marks.toDF("hub", "hub_registers"), "hub")
+        near = near.where(_estimates_clear(percent)("registers", "hub_registers")).select("hub", "doc_id")
+        return materialize(_linked(_with_sets(near, sets), percent), "links")
+
+    found = links(pairs.where("first"))
+    # Only documents that have no link yet are compared with further hubs.
+    linked = found.select("doc_id").union(found.select("hub")).distinct()
+    found = found.unionByName(links(pairs.where("not first").join(linked, "doc_id", "left_anti")))
+    components = connected_components(found.toDF("a", "b"))
     groups = classes.join(components, "doc_id", "left").select("digest", F.coalesce("component_id", "doc_id").alias("component_id"))
     found = signatures.select("doc_id", "n_shingles", "digest").join(groups, "digest", "left")
     component = F.coalesce("component_id", "doc_id")
