@@ -84,8 +84,8 @@ def test_rerun_after_stop_matches_one_run(spark, inputs, tmp_dir):
     expected = _rows(jobs.run_text_reports_job(spark, *inputs, whole))
     out = os.path.join(tmp_dir, "stopped")
     jobs.run_text_reports_job(spark, *inputs, out, resume=True, only=jobs.TEXT_REPORTS[:2])
-    # A stop while the third report was being written leaves a partial staging folder.
-    partial = os.path.join(out, "_attempts", "top5cities-partial")
+    # A stop can leave a folder in place that is only partly written and has no marker.
+    partial = os.path.join(out, "top5cities")
     os.makedirs(partial)
     with open(os.path.join(partial, "part-00000"), "w") as fh:
         fh.write("(Alba,List(Gorse\n")

@@ -56,3 +56,15 @@ def test_merge_matches_brute_force_and_is_idempotent(spark, sf_dir, tmp_path):
     again = snapshot.merge_delivery(spark, location, extract_lines(spark, sf_dir), str(tmp_path / "rejects"))
     assert sorted((r.country or "", r.city, r.year, r.population) for r in again.collect()) == got
     assert snapshot.current_version(spark, location) == 3
+    assert spark.read.parquet(str(tmp_path / "rejects" / "*")).count() == rejects.count()
+
+
+def test_merge_works_after_a_stop_before_the_marker(spark, tmp_path):
+    location = str(tmp_path / "snapshot")
+    obs = spark.createDataFrame([("A", "x", 2000, 5.0)], "country string, city string, year int, population double")
+    snapshot.upsert_snapshot(spark, location, obs)
+    # Version 2 is in place, but the merge that wrote it was stopped before it was marked.
+    obs.write.parquet(f"{location}/v00000002")
+    newer = spark.createDataFrame([("A", "x", 2001, 3.0)], obs.schema)
+    merged = snapshot.upsert_snapshot(spark, location, newer)
+    assert [tuple(r) for r in merged.collect()] == [("A", "x", 2001, 3.0)]

@@ -8,6 +8,7 @@ from tests.fixtures import BOTH_ROWS, FM_ROWS
 from urbanstat.operators.ingest import observations
 from urbanstat.plans import reports
 from urbanstat.schema import EXTRACT_COLUMNS
+from urbanstat.streaming import live
 from urbanstat.streaming.live import current_report, run_live_report
 
 
@@ -84,3 +85,9 @@ def test_malformed_row_stops_the_stream(spark, tmp_dir, landing):
     _land(spark, landing, "f0", ["Alba,2012,,Both,Aster,,,,,N/A,"])
     with pytest.raises(Exception, match="bad_value"):
         run_live_report(spark, "city_latest", f"{landing}/*", os.path.join(tmp_dir, "out"))
+
+
+def test_unpublished_batch_is_an_error(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(live.storage, "rename", lambda *args: False)
+    with pytest.raises(OSError):
+        live._write_batch(tmp_dir)(spark.range(1), 0)

@@ -7,11 +7,10 @@
   ``citiesMillion``, ``top5cities`` and ``ratioPopulation``, as tuple-shaped
   text lines such as ``(Alba,List(Gorse, Holly))``.
 
-Each report is written into a staging folder and then renamed into place, so a
-report folder is either absent or complete. With ``resume=True`` a job that was
-stopped can be started again with the same arguments: completed folders are
-kept, the others are written afresh, and ``_complete/<report>`` markers record
-progress. Without it, the job refuses to start when any report folder exists.
+Each report is written into a staging folder, renamed into place and then marked
+in ``_complete/<report>``. With ``resume=True`` a job that was stopped can be
+started again with the same arguments: marked folders are kept, all others are
+written afresh. Without it, the job refuses to start when any report folder exists.
 
 Shared intermediate results (per country-year totals, per-city totals, per-city
 latest records) are computed once, persisted and released at the end, so the
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 
 from urbanstat.functions.formatting import scala_double, scala_list, tuple_line
 from urbanstat.operators.ingest import observations
+from urbanstat.operators.joins import materialize
 from urbanstat.operators.ranking import ordered_list, top_k_per_group
 from urbanstat.plans import reports, storage
 from urbanstat.schema import JOB_RESULT_SCHEMA, MILLION, TOP_K
@@ -56,16 +56,22 @@ def _persist(df: DataFrame, held: list[DataFrame]) -> DataFrame:
 def _publish(
     spark: SparkSession, output: str, name: str, write: Callable[[str], None], resume: bool
 ) -> None:
-    """Write one report folder via a staging folder and an atomic rename."""
+    """Write one report folder via a staging folder and a rename; only its marker means that it is complete.
+
+    A stop can leave a folder without a marker, whole or in part. It is moved aside and written afresh.
+    """
     final = f"{output}/{name}"
     if storage.exists(spark, final):
         if not resume:
             raise FileExistsError(f"report folder already exists: {final}")
-    else:
-        staging = f"{output}/_attempts/{name}-{uuid.uuid4().hex}"
-        write(staging)
-        if not storage.rename(spark, staging, final):
-            raise FileExistsError(f"report folder appeared while writing: {final}")
+        if storage.exists(spark, f"{output}/_complete/{name}"):
+            return
+        if not storage.rename(spark, final, f"{output}/_attempts/{name}-unfinished-{uuid.uuid4().hex}"):
+            raise OSError(f"cannot move an unfinished report aside: {final}")
+    staging = f"{output}/_attempts/{name}-{uuid.uuid4().hex}"
+    write(staging)
+    if not storage.rename(spark, staging, final):
+        raise FileExistsError(f"report folder appeared while writing: {final}")
     storage.touch(spark, f"{output}/_complete/{name}")
 
 
@@ -221,22 +227,21 @@ def run_text_reports_job(
     both = observations(read_extract_csv(spark, both_path))
     fm = observations(read_extract_csv(spark, fm_path))
     held: list[DataFrame] = []
-    frames = text_report_frames(both, fm, held)
-    frames = {name: _persist(df, held) for name, df in frames.items()}
     names = tuple(n for n in TEXT_REPORTS if n in (only or TEXT_REPORTS))
-    for name in names:
-        lines = text_lines(name, frames[name])
-        _publish(spark, output, name, lambda p, d=lines: write_text_report(d, p), resume)
-    rows = [text_report_rows(name, frames[name]) for name in names]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    # The returned rows are materialised before the intermediate results are released.
-    result = _persist(out, [])
-    result.count()
-    for df in held:
-        df.unpersist()
-    return result
+    try:
+        frames = {name: _persist(df, held) for name, df in text_report_frames(both, fm, held).items()}
+        for name in names:
+            lines = text_lines(name, frames[name])
+            _publish(spark, output, name, lambda p, d=lines: write_text_report(d, p), resume)
+        rows = [text_report_rows(name, frames[name]) for name in names]
+        out = rows[0]
+        for r in rows[1:]:
+            out = out.unionByName(r)
+        # Stored before the intermediate results are released, so nothing stays cached.
+        return materialize(out, "text-report-rows")
+    finally:
+        for df in held:
+            df.unpersist()
 
 
 # ---------------------------------------------------------------- entry by mode

@@ -42,7 +42,9 @@ def read_snapshot(spark: SparkSession, location: str) -> DataFrame | None:
 
 
 def _write_version(spark: SparkSession, location: str, snapshot: DataFrame, partitions: int) -> int:
-    v = current_version(spark, location) + 1
+    # A stopped merge may have left a version without its marker; its number isn't used again.
+    present = [int(n[1:]) for n in storage.list_names(spark, location) if n[1:].isdigit()]
+    v = max([current_version(spark, location), *present]) + 1
     staging = f"{location}/_staging/{_version_name(v)}-{uuid.uuid4().hex}"
     (
         snapshot.select(*SNAPSHOT_COLUMNS)
@@ -95,8 +97,23 @@ def merge_delivery(
     lines: DataFrame,
     rejects_location: str,
     extract: str = "both_sexes",
+    delivery_id: str | None = None,
 ) -> DataFrame:
-    """Upsert a raw text delivery; lines that cannot be typed are written to ``rejects_location``."""
+    """Upsert a raw text delivery; lines that cannot be typed are written to ``rejects_location``.
+
+    Each delivery has one folder there, named by ``delivery_id`` or else by a digest of its lines, so
+    merging it again changes nothing.
+    """
     typed, failures = delivery_parts(lines, extract)
-    failures.write.mode("overwrite").parquet(f"{rejects_location}/{uuid.uuid4().hex}")
+    if delivery_id is None:
+        content = lines.where(F.col("extract") == extract).agg(
+            F.count("*").alias("n"), F.bit_xor(F.xxhash64("line_no", "line")).alias("digest")
+        )
+        delivery_id = "{0.n}-{0.digest}".format(content.first())
+    rejects = f"{rejects_location}/{delivery_id}"
+    if not storage.exists(spark, rejects):
+        staging = f"{rejects_location}-staging/{uuid.uuid4().hex}"
+        failures.write.parquet(staging)
+        if not storage.rename(spark, staging, rejects):
+            raise FileExistsError(f"rejects folder appeared while writing: {rejects}")
     return upsert_snapshot(spark, location, typed)

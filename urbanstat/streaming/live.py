@@ -82,6 +82,8 @@ def _write_batch(output: str):
         staging = f"{output}/_staging/batch-{batch_id:012d}-{uuid.uuid4().hex}"
         batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.parquet(staging)
         storage.rename(spark, staging, final)
+        if not storage.exists(spark, final):  # stop here, so that a restart repeats the batch
+            raise OSError(f"cannot publish the updates of batch {batch_id}: {final}")
 
     return write
 
