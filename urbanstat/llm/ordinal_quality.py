@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from urbanstat.operators.joins import join_small
+
 FEATURES = 1 << 18
 # Features in fewer documents of the sample say nothing that can be relied on.
 LEAST_DOCUMENTS = 8
@@ -87,12 +89,14 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, levels: int) -> OrdinalModel
     return model
 
 
-def train_on_ratings(rated: DataFrame, levels: int, sample: int = 20_000) -> OrdinalModel:
-    """Fit a model on up to ``sample`` rows of ``doc_id, text, grade``, chosen by a hash of the id.
+def train_on_ratings(docs: DataFrame, ratings: DataFrame, levels: int, sample: int = 20_000) -> OrdinalModel:
+    """Fit a model on up to ``sample`` rated documents, chosen by a hash of ``doc_id``.
+
+    ``docs`` has ``doc_id, text``, ``ratings`` has ``doc_id, grade``.
 
     Rows with a null grade are left out. Without any rated row, all documents get equal scores.
     """
-    chosen = rated.where("grade is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    chosen = ratings.where("grade is not null").select("doc_id", "grade").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordFeatures()
@@ -100,7 +104,8 @@ def train_on_ratings(rated: DataFrame, levels: int, sample: int = 20_000) -> Ord
             found = [features(t, known).astype("<i4").tobytes() for t in batch["text"]]
             yield pd.DataFrame({"grade": batch["grade"], "features": found})
 
-    rows = chosen.select("text", F.col("grade").cast("int")).mapInPandas(run, "grade int, features binary").toPandas()
+    rated = join_small(docs.select("doc_id", "text"), chosen, "doc_id")
+    rows = rated.select("text", F.col("grade").cast("int")).mapInPandas(run, "grade int, features binary").toPandas()
     if rows.empty:
         return OrdinalModel(np.zeros(FEATURES), np.linspace(-1.0, 1.0, levels - 1))
     return fit([np.frombuffer(x, "<i4").astype(np.int64) for x in rows["features"]], rows["grade"].to_numpy(), levels)

@@ -98,8 +98,9 @@ def graded_documents(spark: SparkSession, data_dir: str, docs: DataFrame | None
     """Expected grade (0 toxic, 1 poor, 2 good) of each document, and whether it is good enough to keep."""
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
-    rated = documents(spark, data_dir).select("doc_id", "text").join(labels.select("doc_id", grade.alias("grade")), "doc_id")
-    scored = score_documents(documents(spark, data_dir) if docs is None else docs, train_on_ratings(rated, levels=3))
+    table = documents(spark, data_dir)
+    model = train_on_ratings(table, labels.select("doc_id", grade.alias("grade")), levels=3)
+    scored = score_documents(table if docs is None else docs, model)
     return scored.withColumn("kept", F.col("top_probability") >= LEAST_TOP_PROBABILITY)
 
 
