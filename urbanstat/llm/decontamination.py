@@ -4,7 +4,7 @@ A document that shares no word shingle with an item can't be similar to it. Wher
 also says where the item would begin, and there a window of the item's length is laid. Windows
 and items get SimHash fingerprints. These are cut into one block more than the bits in which
 they may differ, so any two fingerprints within that radius agree in a whole block, and a
-join on blocks finds them all. The pairs found are confirmed on their full shingles, weighted
+join on the item and the block finds them all. The pairs found are confirmed on their full shingles, weighted
 by how often they occur.
 
 Everything runs in built-in expressions.
@@ -17,8 +17,9 @@ from urbanstat.llm.expressions import let
 from urbanstat.operators.joins import join_small, materialize
 
 SHINGLE = 5
-RADIUS = 11
 BITS = 64
+# Fingerprints at a similarity of 0.8 differ in 10 bits on average, with a standard deviation of 3.
+RADIUS = 24
 
 
 def words_of(text: Column) -> Column:
@@ -72,10 +73,11 @@ def find_contamination(
     items = benchmark.select(F.col(item).alias("item"), words_of(F.col(text)).alias("words")).where("size(words) > 0")
     items = items.select("item", F.size("words").alias("length"), F.posexplode(_shingles(F.col("words"))).alias("offset", "shingle"))
     items = materialize(items.distinct(), "benchmark-shingles")
-    starts = items.groupBy("shingle").agg(F.collect_set(F.struct("length", "offset")).alias("places"))
+    starts = items.groupBy("shingle").agg(F.collect_set(F.struct("item", "length", "offset")).alias("places"))
     placed = docs.select(F.col(key).alias("doc"), F.posexplode(_shingles(words_of(F.col(text)))).alias("at", "shingle"))
     hits = join_small(placed, starts, "shingle").select("doc", "at", F.explode("places").alias("p"))
-    windows = hits.select("doc", F.greatest(F.col("at") - F.col("p.offset"), F.lit(0)).alias("start"), F.col("p.length").alias("length"))
+    start = F.greatest(F.col("at") - F.col("p.offset"), F.lit(0)).alias("start")
+    windows = hits.select("doc", start, "p.length", "p.item")
     windows = materialize(windows.distinct(), "windows")
     # Only documents with windows are read again, for the shingles inside these.
     own = windows.groupBy("doc").agg(F.collect_set(F.struct("start", "length")).alias("windows"))
@@ -88,10 +90,10 @@ def find_contamination(
     window = ["doc", "start", "length"]
     counted = materialize(inside.groupBy(*window, "shingle").agg(F.count("*").alias("weight")), "window-shingles")
     item_counts = items.groupBy("item", "length", "shingle").agg(F.count("*").alias("weight"))
-    marks = _fingerprints(counted, window).withColumn("block", F.explode(_blocks()))
-    item_marks = _fingerprints(item_counts, ["item", "length"]).withColumn("block", F.explode(_blocks()))
+    marks = _fingerprints(counted, window).join(windows, window).withColumn("block", F.explode(_blocks()))
+    item_marks = _fingerprints(item_counts, ["item"]).withColumn("block", F.explode(_blocks()))
     item_marks = item_marks.withColumnRenamed("fingerprint", "item_fingerprint")
-    near = marks.join(item_marks, ["length", "block"]).where(_distance("fingerprint", "item_fingerprint") <= RADIUS)
+    near = marks.join(item_marks, ["item", "block"]).where(_distance("fingerprint", "item_fingerprint") <= RADIUS)
     near = materialize(near.select(*window, "item").distinct(), "near-windows")
     total = counted.groupBy(*window).agg(F.sum("weight").alias("total"))
     item_total = item_counts.groupBy("item").agg(F.sum("weight").alias("item_total"))
