@@ -34,6 +34,11 @@ CASES = {
     "country_profile": (q.country_profile_query, sql.COUNTRY_PROFILE_SQL),
     "stale_cities": (q.stale_cities_query, sql.STALE_CITIES_SQL),
     "city_growth": (q.city_growth_query, sql.CITY_GROWTH_SQL),
+    "country_coverage": (q.country_coverage_query, sql.COUNTRY_COVERAGE_SQL),
+    "comparable_country_series": (q.comparable_series_query, sql.COMPARABLE_COUNTRY_SERIES_SQL),
+    "sex_total_reconciliation": (q.sex_total_query, sql.SEX_TOTAL_RECONCILIATION_SQL),
+    "city_name_variants": (q.city_name_variants_query, sql.CITY_NAME_VARIANTS_SQL),
+    "city_name_repair": (q.city_name_repair_query, sql.CITY_NAME_REPAIR_SQL),
 }
 
 

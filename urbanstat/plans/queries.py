@@ -3,20 +3,19 @@
 Each function takes a Spark session and a folder holding the Parquet tables
 ``citypop_both`` (both-sexes extract), ``citypop_fm`` (female/male extract)
 and, for the delivery queries, ``extract_lines`` (raw text of a later delivery),
-and returns a lazy DataFrame. Queries that write files put them in a new folder
-under the session's ``spark.checkpoint.dir``.
+and returns a DataFrame. Queries that write files or join a small table put these in a new
+folder under the session's ``spark.checkpoint.dir`` while they are being built.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from urbanstat.operators.ingest import observations, typing_failures, valid_measure_rows
-from urbanstat.plans import reports
+from urbanstat.plans import city_names, deliveries, reports
 from urbanstat.plans.jobs import text_lines
-from urbanstat.plans.snapshot import merge_delivery, upsert_snapshot
+from urbanstat.plans.snapshot import delivery_parts, merge_delivery, upsert_snapshot
 from urbanstat.plans.storage import scratch_folder
 from urbanstat.sinks.files import read_csv_report, write_csv_report, write_text_report
-from urbanstat.sources.extracts import by_position, read_extract_table
+from urbanstat.sources.extracts import read_extract_table
 from urbanstat.sources.lines import parse_extract_lines
 
 BOTH = "citypop_both"
@@ -196,3 +195,39 @@ def latest_snapshot_merge_query(spark: SparkSession, data_dir: str) -> DataFrame
 def city_growth_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's change between its own two latest reported years."""
     return reports.city_growth(both_observations(spark, data_dir))
+
+
+# ---------------------------------------------------------------- checks before publishing
+
+
+def country_coverage_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.country_coverage(both_observations(spark, data_dir))
+
+
+def comparable_series_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.comparable_country_series(both_observations(spark, data_dir))
+
+
+def sex_total_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.sex_total_reconciliation(both_observations(spark, data_dir), fm_observations(spark, data_dir))
+
+
+def city_name_variants_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return city_names.city_name_variants(both_extract(spark, data_dir), fm_extract(spark, data_dir))
+
+
+def city_name_repair_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both extracts with one spelling for each city, also written for the report jobs."""
+    return city_names.write_repaired_extracts(both_extract(spark, data_dir), fm_extract(spark, data_dir))
+
+
+def delivery_city_changes_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities that the text delivery adds to the per-city latest snapshot or changes in it."""
+    delivered, _ = delivery_parts(extract_lines(spark, data_dir))
+    return deliveries.delivery_city_changes(both_observations(spark, data_dir), delivered)
+
+
+def delivery_report_changes_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures of the CSV reports that the text delivery would change."""
+    lines = extract_lines(spark, data_dir)
+    return deliveries.delivery_report_changes(both_observations(spark, data_dir), fm_observations(spark, data_dir), lines)

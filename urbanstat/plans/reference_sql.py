@@ -160,3 +160,49 @@ SELECT a.country, a.city, a.year, a.p AS population, b.year AS prev_year, b.p AS
        a.p - b.p AS change, a.p / nullif(b.p, 0) AS ratio
 FROM ranked a JOIN ranked b
   ON a.country IS NOT DISTINCT FROM b.country AND a.city = b.city AND a.rn = 1 AND b.rn = 2"""
+
+COUNTRY_COVERAGE_SQL = f"""WITH {TYPED_BOTH},
+city_years AS (SELECT DISTINCT country, city, year FROM typed),
+marked AS (SELECT *, max(year) OVER (PARTITION BY country) AS latest,
+                  max(year) OVER (PARTITION BY country, city) AS last_year FROM city_years),
+years AS (SELECT country, year, latest, count(*) AS n, count(*) FILTER (WHERE last_year < latest) AS n_dropped
+          FROM marked GROUP BY ALL)
+SELECT country, year, n AS n_cities, n / max(n) FILTER (WHERE year = latest) OVER (PARTITION BY country) AS share, n_dropped
+FROM years"""
+
+COMPARABLE_COUNTRY_SERIES_SQL = f"""WITH {TYPED_BOTH},
+years AS (SELECT DISTINCT country, year FROM typed),
+figures AS (
+  SELECT y.country, y.year, t.city, t.year AS own_year, t.population
+  FROM years y JOIN typed t ON t.country IS NOT DISTINCT FROM y.country AND t.year <= y.year
+  QUALIFY row_number() OVER (PARTITION BY y.country, y.year, t.city ORDER BY t.year DESC, t.population DESC) = 1)
+SELECT country, year, sum(population), count(*), count(*) FILTER (WHERE own_year < year) FROM figures GROUP BY country, year"""
+
+SEX_TOTAL_RECONCILIATION_SQL = f"""WITH {TYPED_BOTH},
+{TYPED_FM.replace("typed AS", "typed_fm AS")},
+sexes AS (SELECT country, city, year, max(population) FILTER (WHERE sex = 'Female') AS female,
+                 max(population) FILTER (WHERE sex = 'Male') AS male
+          FROM typed_fm WHERE sex IN ('Female', 'Male') GROUP BY ALL),
+closest AS (
+  SELECT s.*, CASE WHEN female + male IS NOT NULL THEN t.population END AS total
+  FROM sexes s LEFT JOIN typed t ON t.country IS NOT DISTINCT FROM s.country AND t.city = s.city AND t.year = s.year
+  QUALIFY row_number() OVER (PARTITION BY s.country, s.city, s.year
+                             ORDER BY abs(female + male - t.population), t.population DESC) = 1)
+SELECT *, female + male - total AS gap FROM closest"""
+
+# Spellings of both extracts and what matching ones have in common.
+_SPELLINGS = r"""WITH rows_of_both AS (
+  SELECT 'both_sexes' AS extract, * FROM citypop_both UNION ALL SELECT 'female_male', * FROM citypop_fm),
+spellings AS (SELECT country_or_area AS country, city, count(*) AS n_rows,
+                     nfc_normalize(lower(nfc_normalize(regexp_replace(trim(city, ' '), ' +', ' ', 'g')))) AS plain
+              FROM rows_of_both WHERE city IS NOT NULL GROUP BY ALL),
+grouped AS (SELECT country, city, n_rows, count(*) OVER (PARTITION BY country, plain) AS n,
+                   first_value(city) OVER (PARTITION BY country, plain ORDER BY n_rows DESC, city) AS main_city
+            FROM spellings)"""
+
+CITY_NAME_VARIANTS_SQL = f"""{_SPELLINGS}
+SELECT country, city, main_city, n_rows FROM grouped WHERE n > 1"""
+
+CITY_NAME_REPAIR_SQL = f"""{_SPELLINGS}
+SELECT r.* REPLACE (coalesce(g.main_city, r.city) AS city)
+FROM rows_of_both r LEFT JOIN grouped g ON g.country IS NOT DISTINCT FROM r.country_or_area AND g.city = r.city"""

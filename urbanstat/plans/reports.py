@@ -1,7 +1,8 @@
 """Per-country population reports over typed observations.
 
 Every report takes the observations of :func:`urbanstat.operators.ingest.observations`
-(``country, year, city, population, sex``) and returns a lazy DataFrame.
+(``country, year, city, population, sex``) and returns a DataFrame. Those that join a
+small table write that table while they are being built.
 
 Two meanings of "latest" coexist:
 
@@ -214,7 +215,7 @@ def sex_percent_pair(obs: DataFrame) -> DataFrame:
 
 def stale_cities(obs: DataFrame, max_groups: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Cities whose newest year is older than their country's latest year, with both years."""
-    city_years = obs.groupBy("country", "city").agg(F.max("year").alias("city_year"))
+    city_years = materialize(obs.groupBy("country", "city").agg(F.max("year").alias("city_year")), "city-years")
     country_years = city_years.groupBy("country").agg(F.max("city_year").alias("_country_year")).select(
         F.col("country").alias("_country"), "_country_year"
     )
@@ -329,3 +330,68 @@ def city_growth(obs: DataFrame) -> DataFrame:
         (F.col("population") - F.col("prev_population")).alias("change"),
         F.try_divide(F.col("population"), F.col("prev_population")).alias("ratio"),
     )
+
+
+# ---------------------------------------------------------------- coverage and comparison
+
+
+def country_coverage(obs: DataFrame) -> DataFrame:
+    """``country, year, n_cities, share, n_dropped``: how many cities report in each year.
+
+    ``share`` compares their number with the country's latest year. ``n_dropped`` counts those
+    without a row in the latest year, which reports on that year leave out. Cities are reduced to
+    counts per country, year and last year of report before anything is compared within a country.
+    """
+    cities = obs.groupBy("country", "city").agg(F.collect_set("year").alias("years"))
+    reported = cities.select("country", F.explode("years").alias("year"), F.array_max("years").alias("last_year"))
+    counts = reported.groupBy("country", "year", "last_year").agg(F.count("*").alias("n"))
+    whole = Window.partitionBy("country")
+    counts = counts.withColumn("latest", F.max("year").over(whole))
+    years = counts.groupBy("country", "year", "latest").agg(
+        F.sum("n").alias("n_cities"),
+        F.sum(F.when(F.col("last_year") < F.col("latest"), F.col("n")).otherwise(0)).alias("n_dropped"),
+    )
+    in_latest = F.max(F.when(F.col("year") == F.col("latest"), F.col("n_cities"))).over(whole)
+    return years.select("country", "year", "n_cities", (F.col("n_cities") / in_latest).alias("share"), "n_dropped")
+
+
+def comparable_country_series(obs: DataFrame, max_groups: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``country, year, population, n_cities, n_carried``: yearly totals with missing figures carried forward.
+
+    A city counts from its first year on. In a year without a record it keeps the figure of its
+    last year before, and is counted in ``n_carried``. A year's figure is its largest record.
+    """
+    country_years = obs.groupBy("country", "year").agg(F.lit(1)).groupBy(F.col("country").alias("_country"))
+    country_years = country_years.agg(F.collect_list("year").alias("_years"))
+    figures = obs.groupBy("country", "city", "year").agg(F.max("population").alias("population"))
+    following = F.lead("year").over(Window.partitionBy("country", "city").orderBy("year"))
+    figures = figures.withColumn("_next", following)
+    joined = join_small(figures, country_years, figures["country"].eqNullSafe(F.col("_country")), "inner", max_groups)
+    valid = F.filter("_years", lambda y: (y >= F.col("year")) & (F.col("_next").isNull() | (y < F.col("_next"))))
+    carried = joined.select("country", F.col("year").alias("_from"), "population", F.explode(valid).alias("year"))
+    return carried.groupBy("country", "year").agg(
+        F.sum("population").alias("population"),
+        F.count("*").alias("n_cities"),
+        F.count_if(F.col("_from") < F.col("year")).alias("n_carried"),
+    )
+
+
+def sex_total_reconciliation(both: DataFrame, fm: DataFrame) -> DataFrame:
+    """``country, city, year, female, male, total, gap``: female plus male beside the both-sexes figure.
+
+    Of several both-sexes figures the one closest to the sum is taken, on ties the greater.
+    """
+    keys = ["country", "city", "year"]
+
+    def largest(label: str):
+        return F.max(F.when(F.col("sex") == label, F.col("population"))).alias(label.lower())
+
+    # Other labels go after the aggregation, so that the typing checks still see their rows.
+    sexes = fm.groupBy(*keys).agg(largest("Female"), largest("Male")).where("female is not null or male is not null")
+    figures = both.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("population").alias("_figure")).distinct()
+    same = [sexes[k].eqNullSafe(F.col(f"_{k}")) for k in keys]
+    added = F.col("female") + F.col("male")
+    closest = F.min(F.struct(F.abs(added - F.col("_figure")).alias("off"), (-F.col("_figure")).alias("negative")))
+    found = sexes.join(figures, same, "left").groupBy(*keys, "female", "male").agg(closest.alias("_c"))
+    total = F.when(added.isNotNull(), -F.col("_c.negative"))
+    return found.select(*keys, "female", "male", total.alias("total"), (added - total).alias("gap"))
