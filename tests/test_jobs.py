@@ -97,6 +97,13 @@ def test_rerun_after_stop_matches_one_run(spark, inputs, tmp_dir):
     assert jobs.completed_reports(spark, out) == sorted(jobs.TEXT_REPORTS)
 
 
+def test_resumed_job_returns_the_rows_of_finished_reports(spark, inputs, tmp_dir):
+    out = os.path.join(tmp_dir, "finished")
+    expected = _rows(jobs.run_text_reports_job(spark, *inputs, out))
+    other = write_csv(tmp_dir, "other.csv", ["Zeta,2020,,Male,Moss,,,,,1,"])
+    assert _rows(jobs.run_text_reports_job(spark, other, other, out, resume=True)) == expected
+
+
 def test_csv_job_rerun_keeps_completed_folders(spark, inputs, tmp_dir):
     out = os.path.join(tmp_dir, "df")
     jobs.run_csv_reports_job(spark, *inputs, out, resume=True, only=("population",))

@@ -19,6 +19,7 @@ both-sexes extract is scanned twice per job instead of once per report.
 
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,7 +27,6 @@ from pyspark.sql import functions as F
 
 from urbanstat.functions.formatting import scala_double, scala_list, tuple_line
 from urbanstat.operators.ingest import observations
-from urbanstat.operators.joins import materialize
 from urbanstat.operators.ranking import ordered_list, top_k_per_group
 from urbanstat.plans import reports, storage
 from urbanstat.schema import JOB_RESULT_SCHEMA, MILLION, TOP_K
@@ -53,12 +53,25 @@ def _persist(df: DataFrame, held: list[DataFrame]) -> DataFrame:
     return df
 
 
+def _place(spark: SparkSession, output: str, name: str, write: Callable[[str], None]) -> None:
+    """Write folder ``name`` via a staging folder and a rename; one left by a stopped run is moved aside."""
+    final = f"{output}/{name}"
+    staging = f"{output}/_attempts/{name}-{uuid.uuid4().hex}"
+    write(staging)
+    if storage.exists(spark, final) and not storage.rename(
+        spark, final, f"{output}/_attempts/{name}-unfinished-{uuid.uuid4().hex}"
+    ):
+        raise OSError(f"cannot move an unfinished folder aside: {final}")
+    if not storage.rename(spark, staging, final):
+        raise FileExistsError(f"folder appeared while writing: {final}")
+
+
 def _publish(
     spark: SparkSession, output: str, name: str, write: Callable[[str], None], resume: bool
 ) -> None:
-    """Write one report folder via a staging folder and a rename; only its marker means that it is complete.
+    """Write one report folder; only its marker means that it is complete.
 
-    A stop can leave a folder without a marker, whole or in part. It is moved aside and written afresh.
+    A stop can leave a folder without a marker, whole or in part. It is written afresh.
     """
     final = f"{output}/{name}"
     if storage.exists(spark, final):
@@ -66,12 +79,7 @@ def _publish(
             raise FileExistsError(f"report folder already exists: {final}")
         if storage.exists(spark, f"{output}/_complete/{name}"):
             return
-        if not storage.rename(spark, final, f"{output}/_attempts/{name}-unfinished-{uuid.uuid4().hex}"):
-            raise OSError(f"cannot move an unfinished report aside: {final}")
-    staging = f"{output}/_attempts/{name}-{uuid.uuid4().hex}"
-    write(staging)
-    if not storage.rename(spark, staging, final):
-        raise FileExistsError(f"report folder appeared while writing: {final}")
+    _place(spark, output, name, write)
     storage.touch(spark, f"{output}/_complete/{name}")
 
 
@@ -220,7 +228,8 @@ def run_text_reports_job(
 ) -> DataFrame:
     """Read both extracts as headed CSV, write the four text reports under ``output``, return their rows.
 
-    ``only`` limits the run to some of the reports.
+    ``only`` limits the run to some of the reports. The rows are stored under ``_rows`` before their report
+    is complete, so a resumed run returns those of finished reports without computing them again.
     """
     if not resume:
         _refuse_existing(spark, output, TEXT_REPORTS)
@@ -230,18 +239,17 @@ def run_text_reports_job(
     names = tuple(n for n in TEXT_REPORTS if n in (only or TEXT_REPORTS))
     try:
         frames = {name: _persist(df, held) for name, df in text_report_frames(both, fm, held).items()}
+
+        def write(name: str, path: str) -> None:
+            write_text_report(text_lines(name, frames[name]), path)
+            _place(spark, output, f"_rows/{name}", text_report_rows(name, frames[name]).write.parquet)
+
         for name in names:
-            lines = text_lines(name, frames[name])
-            _publish(spark, output, name, lambda p, d=lines: write_text_report(d, p), resume)
-        rows = [text_report_rows(name, frames[name]) for name in names]
-        out = rows[0]
-        for r in rows[1:]:
-            out = out.unionByName(r)
-        # Stored before the intermediate results are released, so nothing stays cached.
-        return materialize(out, "text-report-rows")
+            _publish(spark, output, name, partial(write, name), resume)
     finally:
         for df in held:
             df.unpersist()
+    return spark.read.parquet(*[f"{output}/_rows/{name}" for name in names])
 
 
 # ---------------------------------------------------------------- entry by mode
