@@ -18,9 +18,6 @@ INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
 # An optionally signed decimal with optional fraction and exponent, blanks allowed around it.
 DECIMAL_TEXT = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
-# Reasons a row that passes the value filter cannot be typed, in the order they are tested.
-FAILURE_REASONS = ("null_year", "bad_year", "null_sex", "null_city", "bad_value")
-
 
 def is_valid_measure(value: Column) -> Column:
     """True when the value field is present and not a word (nor empty)."""

@@ -24,11 +24,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def mkdirs(spark: SparkSession, path: str) -> None:
-    fs, p = _jvm_path(spark, path)
-    fs.mkdirs(p)
-
-
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     """Atomically move folder ``src`` to ``dst``; ``dst`` must not exist."""
     fs, s = _jvm_path(spark, src)

@@ -1,11 +1,11 @@
-"""Field layout of the city-population extracts and the typed observation schema.
+"""Field layout of the city-population extracts.
 
 An extract is a headed table whose fields are all text. Only five fields are
 used, and they are taken by position, never by header name, because deliveries
 do not agree on header spelling.
 """
 
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Positions (0-based) of the fields an observation is built from.
 COUNTRY_POS = 0
@@ -24,16 +24,6 @@ EXTRACT_WIDTH = 11
 MILLION = 1_000_000
 TOP_K = 5
 
-OBSERVATION_SCHEMA = StructType(
-    [
-        StructField("country", StringType()),
-        StructField("year", IntegerType()),
-        StructField("city", StringType()),
-        StructField("population", DoubleType()),
-        StructField("sex", StringType()),
-    ]
-)
-
 # Column names of the extract tables as delivered.
 EXTRACT_COLUMNS = [
     "country_or_area",
