@@ -6,17 +6,19 @@ them. Similar sets agree in many registers. Documents that agree in a whole band
 candidates, those whose estimated similarity is clearly too low are left out, and the rest
 are compared on their full sets.
 
-Groups of copies can be very large, so pairs within a group are never listed:
+Groups of copies can be very large, so pairs within a group are not listed one by one:
 
 * Documents with equal sets are one class, of which the first document stands for all.
 * In a small bucket of a band all pairs are compared. In a large one each document is compared with
   a hub and, if that gives no link, with a few more. These are the documents that share the most
   buckets: the least changed copies.
-  What two changed copies have in common, they have from there. Copies that share a change also
-  meet in the buckets that this change has made, which the hubs aren't in.
+  What two changed copies have in common, they have from there.
+* The links found so far make components. Where a large bucket still holds several, there can be
+  links between documents that aren't hubs. Its documents are dealt into blocks, and the sets of
+  each two blocks are compared at once, except where all of them are in one component already.
 
-The links of hubs are enough for connected components, which are found by alternating star
-contractions. Intermediate tables are written under ``spark.checkpoint.dir``.
+Connected components are found by alternating star contractions. Intermediate tables are written
+under ``spark.checkpoint.dir``.
 """
 
 from collections.abc import Iterator
@@ -41,6 +43,9 @@ MARGIN = 6.0
 # In buckets of up to SMALL documents all pairs are compared, in others each with HUBS of them.
 SMALL = 16
 HUBS = 8
+# Documents in a block, and distinct shingles that are counted at a time, when blocks are compared.
+BLOCK = 256
+COLUMNS = 4096
 # Chance that the registers of unrelated hashes agree.
 COLLISION = 2.0**-MANTISSA_BITS / 3
 
@@ -132,13 +137,17 @@ def _band_buckets(classes: DataFrame) -> DataFrame:
     return rows.select(F.xxhash64("b.band", "b.part").alias("bucket"), "doc_id")
 
 
-def _pairs_to_compare(members: DataFrame) -> DataFrame:
+def _shared_buckets(members: DataFrame) -> DataFrame:
+    """``bucket, doc_id, size`` for buckets of two or more documents."""
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return materialize(members.join(sizes, "bucket"), "shared-buckets")
+
+
+def _pairs_to_compare(shared: DataFrame) -> DataFrame:
     """``hub, doc_id, first``: all pairs of small buckets; in large ones, each document with the hubs.
 
     ``first`` is false for pairs with a second or later hub only.
     """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = materialize(members.join(sizes, "bucket"), "shared-buckets")
     small, large = shared.where(F.col("size") <= SMALL), shared.where(F.col("size") > SMALL)
     listed = small.groupBy("bucket").agg(F.array_sort(F.collect_list("doc_id")).alias("ids"))  # at most SMALL
     firsts = listed.select("ids", F.posexplode("ids").alias("at", "hub"))
@@ -203,6 +212,82 @@ def connected_components(edges: DataFrame) -> DataFrame:
         state = now
 
 
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """How many hashes each two sets have in common."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = count > 1
+    owner, column = owner[several[column]], (np.cumsum(several) - 1)[column[several[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    out = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, np.count_nonzero(several), COLUMNS):
+        a, b = np.searchsorted(column, [start, start + COLUMNS])
+        held = np.zeros((len(sets), COLUMNS), np.float32)
+        held[owner[a:b], column[a:b] - start] = 1
+        out += held @ held.T
+    return out.astype(np.int64)
+
+
+def _links_of_blocks(percent: int):
+    """Links that join the components among the documents of two blocks, at most one for each document."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, component = rows["doc_id"].to_numpy(), rows["component_id"].to_numpy()
+        sets = [np.frombuffer(s, np.uint64) for s in rows["hashes"]]
+        sizes, common = np.array([len(s) for s in sets]), _common(sets)
+        near = 100 * common >= percent * (sizes[:, None] + sizes - common)
+        near |= component[:, None] == component
+        left, out = np.ones(len(ids), bool), []
+        while left.any():
+            first = left.argmax()
+            reached = np.arange(len(ids)) == first
+            group = reached
+            while reached.any():
+                left &= ~reached
+                reached = near[reached].any(axis=0) & left
+                group = group | reached
+            out += [(ids[first], i) for i in ids[group & (component != component[first])]]
+        return pd.DataFrame(out, columns=["hub", "doc_id"], dtype="int64")
+
+    return run
+
+
+def _further_links(large: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``hub, doc_id``: the links that join components whose documents share large buckets."""
+    component = F.coalesce("component_id", "doc_id").alias("component_id")
+    members = materialize(large.join(components, "doc_id", "left").select("bucket", "doc_id", component), "large-buckets")
+    several = members.groupBy("bucket").agg(
+        F.min("doc_id").alias("b"), F.min("component_id").alias("least"), F.max("component_id").alias("most")
+    ).where("least < most")
+    # Buckets that have documents in common are one family, so that no pair is compared in each of them.
+    tied = materialize(members.join(several, "bucket").select(F.col("doc_id").alias("a"), "b", "component_id").distinct(), "families")
+    families = connected_components(tied.select("a", "b").where("a != b")).toDF("doc_id", "family")
+    own = tied.select(F.col("a").alias("doc_id"), "component_id").distinct().join(families, "doc_id", "left")
+    own = materialize(own.select("doc_id", "component_id", F.coalesce("family", "doc_id").alias("family")), "family-members")
+    counts = own.groupBy("family", "component_id").agg(F.count("*").alias("n"))
+    largest = counts.groupBy("family").agg(F.sum("n").alias("all"), F.max(F.struct("n", "component_id")).alias("m"))
+
+    def blocks(n):
+        return F.ceil(n / BLOCK).cast("int")
+
+    # The largest component's documents have blocks of their own, which aren't compared with each other.
+    main = F.col("component_id") == F.col("m.component_id")
+    others, mains = blocks(F.col("all") - F.col("m.n")), blocks(F.col("m.n"))
+    dealt = own.join(largest, "family").select(
+        "family", "doc_id", "component_id", main.alias("main"), others.alias("others"), mains.alias("mains"),
+        F.pmod(F.xxhash64("doc_id"), F.when(main, mains).otherwise(others)).cast("int").alias("block"),
+    )
+    other_blocks = F.sequence(F.lit(0), F.col("others") - 1)
+    with_main = F.transform(F.sequence(F.lit(0), F.col("mains") - 1), lambda i: F.struct(F.col("block").alias("x"), (-1 - i).alias("y")))
+    with_others = F.transform(other_blocks, lambda i: F.struct(F.least("block", i).alias("x"), F.greatest("block", i).alias("y")))
+    of_main = F.transform(other_blocks, lambda i: F.struct(i.alias("x"), (-1 - F.col("block")).alias("y")))
+    meetings = F.when(F.col("main"), of_main).otherwise(F.concat(with_others, with_main))
+    rows = dealt.select("family", "doc_id", "component_id", F.explode(meetings).alias("m")).join(sets, "doc_id")
+    found = rows.select("family", "m.x", "m.y", "doc_id", "component_id", "hashes").groupBy("family", "x", "y")
+    return materialize(found.applyInPandas(_links_of_blocks(percent), "hub long, doc_id long"), "further-links")
+
+
 def near_duplicates(
     docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -218,7 +303,8 @@ def near_duplicates(
     first = F.min(F.struct("doc_id", "registers"))
     classes = signatures.where("digest is not null").groupBy("digest").agg(first.alias("c")).select("digest", "c.*")
     classes = materialize(classes, "set-classes")
-    pairs = materialize(_pairs_to_compare(_band_buckets(classes)), "hub-pairs")
+    shared = _shared_buckets(_band_buckets(classes))
+    pairs = materialize(_pairs_to_compare(shared), "hub-pairs")
     ids = pairs.select("doc_id").union(pairs.select("hub")).distinct()
     sets = materialize(_sets(join_small(docs, ids, "doc_id"), words), "shingle-sets")
     marks = classes.select("doc_id", "registers")
@@ -233,6 +319,9 @@ def near_duplicates(
     linked = found.select("doc_id").union(found.select("hub")).distinct()
     found = found.unionByName(links(pairs.where("not first").join(linked, "doc_id", "left_anti")))
     components = connected_components(found.toDF("a", "b"))
+    further = _further_links(shared.where(F.col("size") > SMALL), components, sets, percent)
+    if not further.isEmpty():
+        components = connected_components(components.toDF("a", "b").unionByName(further.toDF("a", "b")))
     groups = classes.join(components, "doc_id", "left").select("digest", F.coalesce("component_id", "doc_id").alias("component_id"))
     found = signatures.select("doc_id", "n_shingles", "digest").join(groups, "digest", "left")
     component = F.coalesce("component_id", "doc_id")
