@@ -82,7 +82,7 @@ def find_contamination(
     # Only documents with windows are read again, for the shingles inside these.
     own = windows.groupBy("doc").agg(F.collect_set(F.struct("start", "length")).alias("windows"))
     texts = join_small(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")), own, "doc")
-    texts = texts.select("doc", "windows", _shingles(words_of(F.col("text"))).alias("shingles"))
+    texts = texts.distinct().select("doc", "windows", _shingles(words_of(F.col("text"))).alias("shingles"))
     inside = texts.select("doc", "shingles", F.explode("windows").alias("w")).select(
         "doc", "w.start", "w.length",
         F.explode(F.slice("shingles", F.col("w.start") + 1, F.greatest(F.col("w.length") - SHINGLE + 1, F.lit(1)))).alias("shingle"),
