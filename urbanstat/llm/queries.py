@@ -71,7 +71,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numbers and places of each document's secrets; zeros and empty texts where there are none."""
+    """Numbers and places of each document's secrets; zeros and empty texts where there are none.
+
+    A repeated row is returned as often as the table has it.
+    """
     docs = documents(spark, data_dir)
     found = docs.select("doc_id").join(find_secrets(docs), "doc_id", "left")
     secrets = F.coalesce("secrets", F.array().cast("array<struct<kind:string,start:int,end:int>>"))

@@ -118,7 +118,7 @@ def candidates(docs: DataFrame, rules: tuple[SecretRule, ...], key: str = "doc_i
     whole = (
         postings.join(F.broadcast(terms), "trigram")
         .groupBy(key, "kind", "part", "choice")
-        .agg(F.count("*").alias("n"), F.first("wanted").alias("wanted"))
+        .agg(F.count_distinct("trigram").alias("n"), F.first("wanted").alias("wanted"))
         .where("n = wanted")
     )
     parts = F.create_map(*[F.lit(x) for kind, found in queries.items() for x in (kind, len(found))])
@@ -154,8 +154,8 @@ def find_secrets(
     """``<key>, secrets``: for each document with secrets, their ``kind, start, end`` in characters.
 
     Spans are sorted by start, then in the order of the rules. Spans of different rules may
-    overlap, those of one rule don't. Null and empty texts have none. ``key`` must be unique.
-    Of ``docs``, only the two columns are used.
+    overlap, those of one rule don't. Null and empty texts have none. ``key`` must be unique, except
+    that rows may be repeated: they count once. Of ``docs``, only the two columns are used.
     """
     docs = docs.select(key, text)
     indexed = tuple(r for r in rules if trigram_query(r.pattern))
@@ -174,7 +174,7 @@ def find_secrets(
         spans = spans.unionByName(more)
     order = F.array_position(F.array(*[F.lit(r.kind) for r in rules]), F.col("s.kind"))
     entry = F.struct(F.col("s.start").alias("start"), order.alias("rule"), F.col("s.end").alias("end"), F.col("s.kind").alias("kind"))
-    sorted_ = F.array_sort(F.collect_list(entry))
+    sorted_ = F.array_sort(F.collect_set(entry))
     return spans.groupBy(key).agg(
         F.transform(sorted_, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("secrets")
     )
