@@ -1,30 +1,33 @@
-"""Passages that documents share word for word, by a sparse suffix array.
+"""Passages that documents share word for word, by sparse suffixes.
 
 Of the places where a text's suffixes begin, only those are kept whose next words have the smallest
 hash in their neighbourhood. Equal passages have equal words, so the same places are kept in
 each copy, and a passage of ``MIN_WORDS`` words holds at least one, with ``HEAD`` words of the passage
-after it. The suffixes are sorted over the whole cluster by these words and the next ones.
-Suffixes that begin alike are then neighbours, and each is compared with the one before it
-only. So a passage in a thousand documents makes a thousand pairs and not a million. Matches are
-extended to both sides on the documents' full texts.
+after it.
+
+Two places that begin alike are a pair. If there are more, those are paired that also agree in all words
+that a passage of ``MIN_WORDS`` words around them can have. The others are looked up by each such
+passage. A place is paired with one other document only, so a passage in a thousand documents
+makes a thousand pairs and not a million. Matches are extended to both sides on the documents' full texts.
 """
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urbanstat.operators.joins import materialize
 
 MIN_WORDS = 50
-# Words that neighbours must share, and places among which one is kept.
+# Words that a place is known by, and places among which one is kept.
 HEAD = 24
 NEIGHBOURHOOD = MIN_WORDS - HEAD + 1
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(int(FACTOR), -1, 1 << 64))
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -49,44 +52,78 @@ def chosen_places(heads: np.ndarray) -> np.ndarray:
     return np.unique(view.argmin(axis=1) + np.arange(len(view)))
 
 
+def _span_hashes(words: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the words from each start to its end (exclusive), wherever they stand in the text."""
+    powers = np.cumprod(np.append(np.uint64(1), np.full(len(words), FACTOR)))
+    inverse = np.cumprod(np.append(np.uint64(1), np.full(len(words), INVERSE)))
+    sums = np.append(np.uint64(0), np.cumsum(words * powers[:-1]))
+    return (sums[end] - sums[start]) * inverse[start]
+
+
 def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            heads = _heads(word_hashes(text))
+            words = word_hashes(text)
+            heads = _heads(words)
             at = chosen_places(heads)
             if len(at):
-                after = np.append(heads, np.zeros(HEAD, np.uint64))[at + HEAD]
-                yield pd.DataFrame({"head": heads[at].view(np.int64), "next": after.view(np.int64), "doc_id": doc_id, "at": at})
+                start, end = np.maximum(at - NEIGHBOURHOOD + 1, 0), np.minimum(at + MIN_WORDS, len(words))
+                context = _span_hashes(words, start, end) ^ ((at - start) * 64 + end - at).astype(np.uint64) * FACTOR
+                yield pd.DataFrame({"head": heads[at].view(np.int64), "context": context.view(np.int64), "doc_id": doc_id, "at": at})
 
 
-def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of sorted suffixes with equal heads; also the task's first and last suffix, as ``edge`` rows."""
-    task, last = TaskContext.get().partitionId(), None
+def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The windows of ``MIN_WORDS`` words for which the places in ``places`` were kept."""
     for batch in batches:
-        if batch.empty:
-            continue
-        rows = batch if last is None else pd.concat([last, batch], ignore_index=True)
-        if last is None:
-            yield _edge(batch.iloc[:1], 2 * task)
-        before, after = rows.iloc[:-1].reset_index(drop=True), rows.iloc[1:].reset_index(drop=True)
-        same = (before["head"] == after["head"]) & (before["doc_id"] != after["doc_id"])
-        a, b = before[same], after[same]
-        yield pd.DataFrame({"edge": -1, "head": 0, "doc_id": b["doc_id"], "at": b["at"], "other_id": a["doc_id"], "other_at": a["at"]})
-        last = batch.iloc[-1:]
-    if last is not None:
-        yield _edge(last, 2 * task + 1)
+        for doc_id, text, places in batch[["doc_id", "text", "places"]].itertuples(index=False):
+            words = word_hashes(text)
+            view = np.lib.stride_tricks.sliding_window_view(_heads(words), NEIGHBOURHOOD)
+            at = np.flatnonzero(np.isin(view.argmin(axis=1) + np.arange(len(view)), places))
+            yield pd.DataFrame({"window": _span_hashes(words, at, at + MIN_WORDS).view(np.int64), "doc_id": doc_id, "at": at})
+
+
+def _ends(rows: DataFrame, *keys: str) -> DataFrame:
+    """First and last place for each key; they are in different documents if any two are."""
+    place = F.struct("doc_id", "at")
+    return rows.groupBy(*keys).agg(F.min(place).alias("low"), F.max(place).alias("high"))
+
+
+def _partners(rows: DataFrame) -> DataFrame:
+    """Each place with the first or else the last one of its key, whichever is in another document."""
+    other = F.when(F.col("doc_id") != F.col("low.doc_id"), F.col("low")).otherwise(F.col("high"))
+    return rows.where("low.doc_id != high.doc_id").select(
+        "doc_id", "at", other["doc_id"].alias("other_id"), other["at"].alias("other_at")
+    )
 
 
-def _edge(row: pd.DataFrame, number: int) -> pd.DataFrame:
-    return pd.DataFrame({"edge": number, "head": row["head"], "doc_id": row["doc_id"], "at": row["at"], "other_id": 0, "other_at": 0})
+def _pairs(docs: DataFrame) -> DataFrame:
+    """``doc_id, at, other_id, other_at``: places that can lie in the same passage."""
+    suffixes = docs.mapInPandas(_suffixes, "head long, context long, doc_id long, at int")
+    suffixes = materialize(suffixes, "suffixes")
+    place = F.struct("doc_id", "at")
+    heads = suffixes.groupBy("head").agg(
+        F.count("*").alias("n"), F.min(place).alias("low"), F.max(place).alias("high"),
+        (F.min("context") != F.max("context")).alias("differ"),
+    )
+    heads = materialize(heads.where("low.doc_id != high.doc_id"), "shared-heads")
+    two = heads.where("n = 2").select("high.*", F.col("low.doc_id").alias("other_id"), F.col("low.at").alias("other_at"))
+    more = materialize(suffixes.join(heads.where("n > 2").select("head", "differ"), "head"), "shared-suffixes")
+    more = materialize(more.join(_ends(more, "head", "context"), ["head", "context"]), "contexts")
+    # Of places with equal contexts in several documents, two stand for all.
+    open_ = more.where("differ").where((F.col("low.doc_id") == F.col("high.doc_id")) | place.isin(F.col("low"), F.col("high")))
+    places = open_.groupBy("doc_id").agg(F.collect_list("at").alias("places"))
+    windows = docs.join(places, "doc_id").mapInPandas(_windows, "window long, doc_id long, at int")
+    windows = materialize(windows, "passage-windows")
+    return two.unionByName(_partners(more)).unionByName(_partners(windows.join(_ends(windows, "window"), "window")))
 
 
 def _extended(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Longest runs of equal words of two texts that are shifted against each other, for both texts."""
+    hashes = lru_cache(64)(word_hashes)
     for batch in batches:
         out = []
         for doc_id, other_id, shift, text, other in batch[["doc_id", "other_id", "shift", "text", "other"]].itertuples(index=False):
-            a, b = word_hashes(text), word_hashes(other)
+            a, b = hashes(text), hashes(other)
             first = max(0, shift)
             size = min(len(a) - first, len(b) - (first - shift))
             same = a[first : first + size] == b[first - shift : first - shift + size]
@@ -107,20 +144,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     integer and unique; other columns aren't used.
     """
     docs = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    order = ["head", "next", "doc_id", "at"]
-    suffixes = docs.mapInPandas(_suffixes, "head long, next long, doc_id long, at int")
-    # Written first, as finding the ranges and dealing the rows out would each make them anew.
-    suffixes = materialize(suffixes, "suffixes")
-    ordered = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-    found = ordered.mapInPandas(_neighbours, "edge long, head long, doc_id long, at int, other_id long, other_at int")
-    found = materialize(found, "suffix-neighbours")
-    # Two rows for each task of the sort: its last suffix and the next task's first are neighbours too.
-    edges = found.where("edge >= 0").withColumn("before", F.lag(F.struct("head", "doc_id", "at")).over(Window.orderBy("edge")))
-    across = edges.where("edge % 2 = 0 and before.head = head and before.doc_id != doc_id")
-    pairs = found.where("edge < 0").select("doc_id", "at", "other_id", "other_at").unionByName(
-        across.select("doc_id", "at", F.col("before.doc_id").alias("other_id"), F.col("before.at").alias("other_at"))
-    )
-    matches = materialize(pairs.select("doc_id", "other_id", (F.col("at") - F.col("other_at")).alias("shift")).distinct(), "matches")
+    matches = materialize(_pairs(docs).select("doc_id", "other_id", (F.col("at") - F.col("other_at")).alias("shift")).distinct(), "matches")
     ids = matches.select("doc_id").union(matches.select("other_id")).distinct()
     texts = materialize(docs.join(ids, "doc_id"), "matched-texts")
     both = matches.join(texts, "doc_id").join(texts.toDF("other_id", "other"), "other_id")
