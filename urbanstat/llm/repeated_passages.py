@@ -139,8 +139,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """``doc_id, start_word, end_word, other_id, other_start``: passages that another document has too.
 
     A passage has at least ``MIN_WORDS`` words, which end at ASCII white space, and is as long as the
-    two documents agree. Each document with such a passage is listed with at least one other
-    document that has it, not with all of them. Null and short texts have none. ``key`` must be an
+    two documents agree. Each place where a document has such a passage is listed with at least one
+    other document that has it, not with all of them. Null and short texts have none. ``key`` must be an
     integer and unique; other columns aren't used.
     """
     docs = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
