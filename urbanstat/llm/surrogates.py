@@ -1,7 +1,8 @@
 """Surrogates for personal data: each entity gets a replacement of its own kind.
 
 E-mail addresses, phone numbers, IP addresses, card, account and identity numbers and personal
-names are found by patterns. A replacement follows from a secret key and the entity alone, so an
+names are found by patterns. Names are recognised by a common given name or a title before them;
+others stay. A replacement follows from a secret key and the entity alone, so an
 entity has the same one in all documents, and without the key nobody can tell which. It looks like
 the entity: digits stay digits, letters keep their case, names their gender and script.
 
@@ -28,6 +29,17 @@ SYLLABLES = {
     "cyrillic": "ба де фи го ха ке ли мо на пе ри со та ве ви зо".split(),
 }
 NAME = r"(?:%s) \p{Lu}[\p{L}'-]+"
+TITLE = r"(?:(?:(?:Mrs?|Ms|Dr|Prof|Sra?|Mme|Mlle)\.?|M\.|Miss|Herrn?|Frau|Monsieur|Madame|Mademoiselle|Señor(?:a|ita)?) )+"
+# A common given name after a title is left to the patterns of given names.
+TITLED = rf"(?<!\p{{L}}){TITLE}(?!{NAME % '|'.join(sum(GIVEN_NAMES.values(), []))})\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
+
+PHONES = [
+    r"(?:\+|00)[1-9](?:[ ./-]{0,2}\(?\d\)?){7,14}",  # international, in any groups or none
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3}[ .-]?\d{3,4}",
+    r"0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{8})",  # French
+    r"0[1-9]\d{1,3}(?: ?/ ?|[ -])(?:\d{6,8}|\d{3,4} \d{3,4})",  # German, British
+    r"[6-9]\d{1,2} \d{2,3} \d\d \d\d",  # Spanish
+]
 
 # Kinds in the order in which they are tried at a place.
 PATTERNS = {
@@ -35,8 +47,9 @@ PATTERNS = {
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "card": r"(?<!\w)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\w)",
-    "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3}[ .-]?\d{3,4}(?!\w)",
+    "phone": rf"(?<!\w)(?:{'|'.join(PHONES)})(?!\w)",
     "identity": r"(?<!\w)\d{3}-\d{2}-\d{4}(?!\w)",
+    "titled": TITLED,
 } | {kind: r"(?<!\p{L})" + NAME % "|".join(names) for kind, names in GIVEN_NAMES.items()}
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
@@ -67,6 +80,8 @@ def _disguised(text: Column, digest: Column) -> Column:
 def _surrogate(entity: Column, kind: Column, attempt: Column, key: str) -> Column:
     """The entity's replacement at its ``attempt``; equal for spellings of an address that differ in case."""
     same = F.when(kind == "email", F.lower(entity)).otherwise(entity)
+    title = F.regexp_extract(entity, f"^{TITLE}", 0)
+    same = F.when(kind == "titled", F.substring(entity, F.char_length(title) + 1, F.char_length(entity))).otherwise(same)
     digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, same, attempt.cast("string")), 512)
 
     def number(i: int, values: int) -> Column:
@@ -82,6 +97,8 @@ def _surrogate(entity: Column, kind: Column, attempt: Column, key: str) -> Colum
         family = F.concat(*[F.element_at(parts, number(i, 16) + 1) for i in range(1, 8)])
         first = F.element_at(F.array(*[F.lit(g) for g in given]), number(0, len(given)) + 1)
         out = out.when(kind == name, F.concat(first, F.lit(" "), F.initcap(family)))
+        if name == "latin-female":
+            out = out.when(kind == "titled", F.concat(title, F.initcap(family)))
     return out.otherwise(F.concat(country, _disguised(rest, digest)))
 
 
