@@ -27,12 +27,12 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"\s+"), lambda w: w != "")
 
 
-def _shingles(words: Column) -> Column:
-    """Hashes of the five-word shingles; a shorter text has one of all its words, an empty one is null."""
+def _shingles(words: Column, size: int = SHINGLE) -> Column:
+    """Hashes of the shingles of ``size`` words; a shorter text has one of all its words, an empty one is null."""
 
     def hashes(hashed: Column) -> Column:
-        last = F.greatest(F.size(hashed) - SHINGLE, F.lit(0))
-        return F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.slice(hashed, i + 1, F.lit(SHINGLE))))
+        last = F.greatest(F.size(hashed) - size, F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.slice(hashed, i + 1, F.lit(size))))
 
     return let(F.transform(words, lambda w: F.xxhash64(w)), lambda hashed: F.when(F.size(hashed) > 0, hashes(hashed)))
 
@@ -61,6 +61,16 @@ def _distance(a: str, b: str) -> Column:
     )
 
 
+def _short_items(docs: DataFrame, items: DataFrame) -> list[DataFrame]:
+    """``doc, item, start, similarity``, one table for each length: where items without a full shingle occur."""
+    found = []
+    for (size,) in items.select("length").distinct().collect():
+        placed = docs.select("doc", F.posexplode(_shingles(words_of(F.col("text")), size)).alias("at", "shingle"))
+        hits = join_small(placed, items.where(F.col("length") == size).select("item", "shingle"), "shingle")
+        found.append(hits.groupBy("doc", "item").agg(F.min("at").alias("start"), F.lit(1.0).alias("similarity")))
+    return found
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, percent: int = 80, key: str = "doc_id", item: str = "item_id", text: str = "text"
 ) -> DataFrame:
@@ -69,10 +79,13 @@ def find_contamination(
     The similarity is the weighted Jaccard similarity of the shingles of the item and of the
     window, at least ``percent`` hundredths; of several windows for an item the most similar is
     returned, then the first. Null and empty texts match nothing. Repeated rows count once.
+    Items of fewer than five words are found wherever they occur word for word.
     """
     items = benchmark.select(F.col(item).alias("item"), words_of(F.col(text)).alias("words")).where("size(words) > 0")
     items = items.select("item", F.size("words").alias("length"), F.posexplode(_shingles(F.col("words"))).alias("offset", "shingle"))
     items = materialize(items.distinct(), "benchmark-shingles")
+    short = _short_items(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")), items.where(F.col("length") < SHINGLE))
+    items = items.where(F.col("length") >= SHINGLE)
     starts = items.groupBy("shingle").agg(F.collect_set(F.struct("item", "length", "offset")).alias("places"))
     placed = docs.select(F.col(key).alias("doc"), F.posexplode(_shingles(words_of(F.col(text)))).alias("at", "shingle"))
     hits = join_small(placed, starts, "shingle").select("doc", "at", F.explode("places").alias("p"))
@@ -103,6 +116,9 @@ def find_contamination(
     union = F.col("total") + F.col("item_total") - F.col("common")
     found = sums.where(100 * F.col("common") >= percent * union).withColumn("similarity", F.col("common") / union)
     best = F.max(F.struct("similarity", (-F.col("start")).alias("first")))
-    return found.groupBy("doc", "item").agg(best.alias("b")).select(
-        F.col("doc").alias(key), F.col("item").alias(item), (-F.col("b.first")).alias("start_word"), F.col("b.similarity").alias("similarity")
+    found = found.groupBy("doc", "item").agg(best.alias("b")).select(
+        "doc", "item", (-F.col("b.first")).alias("start"), F.col("b.similarity").alias("similarity")
     )
+    for more in short:
+        found = found.unionByName(more)
+    return found.toDF(key, item, "start_word", "similarity")
