@@ -14,8 +14,16 @@ from urbanstat.llm.surrogates import replace_personal_data
 from urbanstat.operators.joins import materialize
 
 
+def with_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a negative id of its own for each document that has none, as all stages go by the ids."""
+    if docs.where("doc_id is null").isEmpty():
+        return docs
+    return materialize(docs.withColumn("doc_id", F.coalesce("doc_id", -1 - F.monotonically_increasing_id())), "numbered-documents")
+
+
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the ordinal classifier finds good enough."""
+    docs = with_ids(docs)
     kept = queries.graded_documents(spark, sf_dir, docs).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
 
