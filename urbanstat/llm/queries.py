@@ -4,18 +4,25 @@ Each function takes a session and the folder, works on the whole of its tables a
 one row for each document, page or pair, with digests instead of long texts.
 """
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanstat.llm.byte_bpe import decode_ids, encode_texts
+from urbanstat.llm.byte_bpe import decode_ids, encode_texts, load_ranks
+from urbanstat.llm.chat_format import ChatEncoder, format_conversations, turns_of
 from urbanstat.llm.decontamination import find_contamination
+from urbanstat.llm.hard_negatives import hard_negatives
 from urbanstat.llm.near_duplicates import near_duplicates
 from urbanstat.llm.ordinal_quality import score_documents, train_on_ratings
 from urbanstat.llm.repeated_passages import repeated_passages
 from urbanstat.llm.secret_scan import find_secrets
 from urbanstat.llm.sharding import hilbert_shards
+from urbanstat.llm.source_divergence import source_divergence
 from urbanstat.llm.surrogates import replace_personal_data
 
 SHARDS = 24
@@ -115,3 +122,51 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with another one."""
     return repeated_passages(documents(spark, data_dir))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Each conversation's turns and learned texts as they are read back from its formatted form, as digests.
+
+    Digests go on from part to part of a long conversation.
+    """
+    path = _ranks_path()
+    encoder = turns.sparkSession.sparkContext.broadcast(ChatEncoder(load_ranks(path)))
+    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    names = [c.split()[0] for c in schema.split(", ")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, n_turns, turns_digest, loss_chars, loss_digest, chars = None, 0, None, 0, None, 0
+        for batch in batches:
+            out = []
+            for row in batch.to_pylist():
+                if row["part"] == 0:
+                    if turns_digest:
+                        out.append((key, n_turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), chars))
+                    key, n_turns, loss_chars, chars = row["conv_id"], 0, 0, 0
+                    turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
+                for role, text in turns_of(row["formatted"]):
+                    turns_digest.update(f"{role}\n{text}\n".encode("utf-8"))
+                    n_turns += 1
+                ids, mask = np.frombuffer(row["token_ids"], "<u4"), np.frombuffer(row["loss_mask"], np.uint8)
+                for text in encoder.value.learned(ids, mask):
+                    loss_digest.update(text.encode("utf-8"))
+                    loss_chars += len(text)
+                chars += len(row["formatted"])
+            yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in out], arrow_schema)
+        if turns_digest:
+            last = (key, n_turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), chars)
+            yield pa.RecordBatch.from_pylist([dict(zip(names, last))], arrow_schema)
+
+    types = {"long": pa.int64(), "string": pa.string()}
+    arrow_schema = pa.schema([(name, types[c.split()[1]]) for name, c in zip(names, schema.split(", "))])
+    return format_conversations(turns, path).mapInArrow(run, schema)
+
+
+def diverging_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and by which."""
+    return source_divergence(documents(spark, data_dir))
+
+
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth row."""
+    return hard_negatives(embeddings, F.col("vec_id") % 100 == 0)
