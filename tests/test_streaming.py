@@ -8,7 +8,8 @@ from tests.fixtures import BOTH_ROWS, FM_ROWS
 from urbanstat.operators.ingest import observations
 from urbanstat.plans import reports
 from urbanstat.schema import EXTRACT_COLUMNS
-from urbanstat.streaming import live
+from urbanstat.streaming import batch_log
+from urbanstat.streaming.batch_log import BatchLog
 from urbanstat.streaming.live import current_report, run_live_report
 
 
@@ -88,6 +89,33 @@ def test_malformed_row_stops_the_stream(spark, tmp_dir, landing):
 
 
 def test_unpublished_batch_is_an_error(spark, tmp_dir, monkeypatch):
-    monkeypatch.setattr(live.storage, "rename", lambda *args: False)
+    monkeypatch.setattr(batch_log.storage, "rename", lambda *args: False)
     with pytest.raises(OSError):
-        live._write_batch(tmp_dir)(spark.range(1), 0)
+        BatchLog(spark, tmp_dir, "id BIGINT", ["id"]).add(0, spark.range(1))
+
+
+def test_each_batch_passes_on_the_rows_that_it_changed(spark, tmp_dir, landing):
+    # Made-up figures: the second file repeats an old year of Alba, changes Bora and brings a new year without men in Cyra.
+    files = [
+        ["Alba,2012,,Male,x,,,,,1,", "Bora,2012,,Male,x,,,,,1,", "Cyra,2012,,Male,x,,,,,1,", "Cyra,2012,,Female,x,,,,,3,"],
+        ["Alba,2010,,Male,x,,,,,9,", "Bora,2012,,Female,x,,,,,1,", "Cyra,2013,,Female,x,,,,,5,"],
+    ]
+    out = os.path.join(tmp_dir, "out")
+    for i, rows in enumerate(files):
+        _land(spark, landing, f"f{i}", rows)
+        run_live_report(spark, "sex_share", f"{landing}/*", out)
+    emitted = spark.read.parquet(f"{out}/updates/batch-{1:012d}").select("country", "sex", "ratio", "removed")
+    assert {tuple(r) for r in emitted.collect()} == {
+        ("Bora", "Male", 0.5, False), ("Bora", "Female", 0.5, False), ("Cyra", "Female", 1.0, False), ("Cyra", "Male", None, True),
+    }
+
+
+def test_reading_a_log_takes_a_bounded_number_of_batches(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(batch_log, "FOLD_EVERY", 3)
+    log = BatchLog(spark, f"{tmp_dir}/log", "country STRING, n BIGINT", ["country"])
+    assert log.current().count() == 0
+    for i in range(8):
+        log.add(i, spark.createDataFrame([("A", i, False), (f"B{i}", i, False), (f"B{i - 1}", None, True)], "country string, n long, removed boolean"))
+        log.add(i, spark.createDataFrame([("A", -1)], "country string, n long"))  # a repeated batch
+        assert {tuple(r) for r in log.current().collect()} == {("A", i), (f"B{i}", i)}
+        assert len(log._rows().inputFiles()) < 3 * 8 and len({os.path.dirname(f) for f in log._rows().inputFiles()}) <= 3

@@ -44,3 +44,8 @@ def typing_failure_reason(year: Column, sex: Column, city: Column, value: Column
         .when(city.isNull(), F.lit("null_city"))
         .when(~value.rlike(DECIMAL_TEXT), F.lit("bad_value"))
     )
+
+
+def readable_year(year: Column) -> Column:
+    """A year of which nothing depends on being readable; null if it isn't a whole number."""
+    return F.when(year.rlike(INTEGER_TEXT), F.trim(year).try_cast("int"))

@@ -41,12 +41,19 @@ def typing_failures(extract: DataFrame) -> DataFrame:
     return valid.withColumn("reason", _reason(valid)).where(F.col("reason").isNotNull())
 
 
-def observations(extract: DataFrame, set_aside_failures: bool = False) -> DataFrame:
+def typable_rows(extract: DataFrame) -> DataFrame:
+    """Rows with a valid measure that can be typed; all fields kept unchanged."""
+    valid = valid_measure_rows(extract)
+    return valid.where(_reason(valid).isNull())
+
+
+def observations(extract: DataFrame, set_aside_failures: bool = False, also: dict[str, int] | None = None) -> DataFrame:
     """Typed observations ``country, year, city, population, sex`` of an extract.
 
     Rows without a valid measure are dropped. A row that cannot be typed fails
     the query, or, with ``set_aside_failures``, is left out (list those rows with
-    :func:`typing_failures`). Names keep their text exactly.
+    :func:`typing_failures`). Names keep their text exactly. ``also`` adds further fields as text: a name
+    and position for each.
     """
     valid = valid_measure_rows(extract)
     reason = _reason(valid)
@@ -75,4 +82,5 @@ def observations(extract: DataFrame, set_aside_failures: bool = False) -> DataFr
         field(checked, CITY_POS).alias("city"),
         to_population(field(checked, VALUE_POS)).alias("population"),
         field(checked, SEX_POS).alias("sex"),
+        *[field(checked, position).alias(name) for name, position in (also or {}).items()],
     )

@@ -14,6 +14,11 @@ SEX_POS = 3
 CITY_POS = 4
 VALUE_POS = 9
 
+# Positions of fields that only some reports read.
+CITY_TYPE_POS = 5
+SOURCE_YEAR_POS = 8
+FOOTNOTES_POS = 10
+
 # An extract narrower than this cannot hold a value field.
 MIN_WIDTH = VALUE_POS + 1
 

@@ -4,54 +4,66 @@ Extract files (Parquet, the eleven text fields) land in a folder and are read
 with Structured Streaming. Typing is the batch rule: a malformed row stops the
 stream with an error.
 
-Each live report keeps per-key state in Spark's state store with a streaming
-aggregation whose result is order-independent, so late rows of older years and
-batch boundaries never change the final result:
-
-* ``city_latest``: per (country, city) the max of (year, population);
-* ``country_population``: per (country, year) the sum of population;
-* ``sex_share``: per (country, sex, year) the sum of population.
-
-In update mode every micro-batch emits only the keys it changed. Those rows are
-written to ``<output>/updates/batch-<id>`` through a staging folder and a
-rename; a batch replayed after a restart finds its folder present and is
-skipped, so nothing is lost or counted twice. The current report is a view over
-the update log: the newest row of each key, then the per-country result
-(latest-year total, million-city count, top five, sex shares).
+A streaming aggregation keeps figures per city, per country and year, or per
+country, sex and year in Spark's state store. They don't depend on the order of
+rows, so late rows of older years and batch boundaries never change the final result.
+Each micro-batch passes on the figures that it changed:
+
+1. They are added to the log of figures under ``<output>/figures``.
+2. The report is computed again for their countries only, from the log.
+3. Report rows that are new, changed or gone (``removed``) are written to ``<output>/updates/batch-<id>``.
+
+Whoever follows a report reads one folder of updates after each batch;
+:func:`current_report` reads the report as a whole. Both logs are folded every few
+batches (:mod:`urbanstat.streaming.batch_log`). A batch that is repeated after a restart changes nothing.
 """
 
-import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanstat.operators.ingest import observations
+from urbanstat.operators.joins import checked_small
 from urbanstat.operators.ranking import ordered_list, top_k_per_group
-from urbanstat.plans import storage
-from urbanstat.plans.reports import sex_share_from_totals
+from urbanstat.plans.reports import population_of_latest_year, sex_share_from_totals
 from urbanstat.schema import EXTRACT_SCHEMA, MILLION, TOP_K
+from urbanstat.streaming.batch_log import REMOVED_COL, BatchLog
 
-BATCH_COL = "_batch"
 
-# Live report name -> state it is derived from.
-LIVE_REPORTS = {
-    "city_latest": "city_latest",
-    "country_population": "country_year",
-    "million_cities": "city_latest",
-    "top_cities": "city_latest",
-    "sex_share": "sex_year",
-}
+@dataclass(frozen=True)
+class LiveReport:
+    """What a report's figures are kept for, its columns and keys, and how it follows from the figures."""
+
+    figures: list[str]
+    columns: str
+    keys: list[str]
+    from_figures: Callable[[DataFrame], DataFrame] | None = None
+
 
-_STATE_KEYS = {
-    "city_latest": ["country", "city"],
-    "country_year": ["country", "year"],
-    "sex_year": ["country", "sex", "year"],
+_CITY, _COUNTRY_YEAR, _SEX_YEAR = ["country", "city"], ["country", "year"], ["country", "sex", "year"]
+
+# Columns of the figures, by their keys.
+_FIGURES = {
+    tuple(_CITY): "country STRING, city STRING, year INT, population DOUBLE",
+    tuple(_COUNTRY_YEAR): "country STRING, year INT, population DOUBLE",
+    tuple(_SEX_YEAR): "country STRING, sex STRING, year INT, population DOUBLE",
 }
 
-_STATE_SCHEMAS = {
-    "city_latest": f"country STRING, city STRING, year INT, population DOUBLE, {BATCH_COL} BIGINT",
-    "country_year": f"country STRING, year INT, population DOUBLE, {BATCH_COL} BIGINT",
-    "sex_year": f"country STRING, sex STRING, year INT, population DOUBLE, {BATCH_COL} BIGINT",
+
+def _million_cities(figures: DataFrame) -> DataFrame:
+    return figures.groupBy("country").agg(F.count_if(F.col("population") >= MILLION).alias("n_cities"))
+
+
+LIVE_REPORTS = {
+    "city_latest": LiveReport(_CITY, _FIGURES[tuple(_CITY)], _CITY),
+    "country_population": LiveReport(_COUNTRY_YEAR, "country STRING, population DOUBLE", ["country"], population_of_latest_year),
+    "million_cities": LiveReport(_CITY, "country STRING, n_cities BIGINT", ["country"], _million_cities),
+    "top_cities": LiveReport(
+        _CITY, "country STRING, cities ARRAY<STRING>", ["country"], lambda f: ordered_list(top_k_per_group(f, k=TOP_K))
+    ),
+    "sex_share": LiveReport(_SEX_YEAR, "country STRING, sex STRING, ratio DOUBLE", ["country", "sex"], sex_share_from_totals),
 }
 
 
@@ -63,27 +75,38 @@ def typed_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return observations(reader.parquet(source))
 
 
-def _state_aggregation(obs: DataFrame, state: str) -> DataFrame:
-    if state == "city_latest":
-        return obs.groupBy("country", "city").agg(
-            F.max(F.struct("year", "population")).alias("_r")
-        ).select("country", "city", "_r.year", "_r.population")
-    if state == "country_year":
-        return obs.groupBy("country", "year").agg(F.sum("population").alias("population"))
-    return obs.groupBy("country", "sex", "year").agg(F.sum("population").alias("population"))
+def _figures(obs: DataFrame, keys: list[str]) -> DataFrame:
+    if keys != _CITY:
+        return obs.groupBy(*keys).agg(F.sum("population").alias("population"))
+    latest = obs.groupBy(*keys).agg(F.max(F.struct("year", "population")).alias("_r"))
+    return latest.select(*keys, "_r.year", "_r.population")
+
+
+def _updates(spark: SparkSession, output: str, report: LiveReport) -> BatchLog:
+    return BatchLog(spark, f"{output}/updates", report.columns, report.keys)
+
 
+def _changed_rows(figures: BatchLog, updates: BatchLog, report: LiveReport, batch_id: int) -> DataFrame:
+    """Rows of the report that a batch's figures add, change or remove."""
+    countries, fits = checked_small(figures.batch(batch_id).select("country").distinct())
+    countries = F.broadcast(countries) if fits else countries
+    now = report.from_figures(figures.current(batch_id, countries))
+    before = updates.current(batch_id - 1, countries)
+    gone = before.select(*report.keys).subtract(now.select(*report.keys)).withColumn(REMOVED_COL, F.lit(True))
+    changed = now.select(*before.columns).subtract(before).withColumn(REMOVED_COL, F.lit(False))
+    return changed.unionByName(gone, allowMissingColumns=True)
 
-def _write_batch(output: str):
+
+def _write_batch(output: str, report: LiveReport) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        final = f"{output}/updates/batch-{batch_id:012d}"
-        if storage.exists(spark, final):
+        updates = _updates(spark, output, report)
+        if report.from_figures is None:
+            updates.add(batch_id, batch)
             return
-        staging = f"{output}/_staging/batch-{batch_id:012d}-{uuid.uuid4().hex}"
-        batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.parquet(staging)
-        storage.rename(spark, staging, final)
-        if not storage.exists(spark, final):  # stop here, so that a restart repeats the batch
-            raise OSError(f"cannot publish the updates of batch {batch_id}: {final}")
+        figures = BatchLog(spark, f"{output}/figures", _FIGURES[tuple(report.figures)], report.figures)
+        figures.add(batch_id, batch)
+        updates.add(batch_id, _changed_rows(figures, updates, report, batch_id))
 
     return write
 
@@ -103,12 +126,12 @@ def run_live_report(
     for it. Otherwise the running query is returned. Starting again with the
     same ``output`` resumes from the last committed batch.
     """
-    state = LIVE_REPORTS[report]
-    agg = _state_aggregation(typed_stream(spark, source, max_files_per_trigger), state)
+    wanted = LIVE_REPORTS[report]
     writer = (
-        agg.writeStream.outputMode("update")
+        _figures(typed_stream(spark, source, max_files_per_trigger), wanted.figures)
+        .writeStream.outputMode("update")
         .option("checkpointLocation", f"{output}/_checkpoint")
-        .foreachBatch(_write_batch(output))
+        .foreachBatch(_write_batch(output, wanted))
     )
     if processing_time:
         return writer.trigger(processingTime=processing_time).start()
@@ -117,24 +140,6 @@ def run_live_report(
     return query
 
 
-def current_state(spark: SparkSession, output: str, state: str) -> DataFrame:
-    """Newest emitted row of each key of ``state``."""
-    keys = _STATE_KEYS[state]
-    updates = spark.read.schema(_STATE_SCHEMAS[state]).parquet(f"{output}/updates/batch-*")
-    values = [c for c in updates.columns if c not in keys and c != BATCH_COL]
-    newest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
-    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
 def current_report(spark: SparkSession, report: str, output: str) -> DataFrame:
     """The report as of the last committed batch."""
-    state = current_state(spark, output, LIVE_REPORTS[report])
-    if report == "city_latest":
-        return state.select("country", "city", "year", "population")
-    if report == "country_population":
-        return state.groupBy("country").agg(F.max_by("population", "year").alias("population"))
-    if report == "million_cities":
-        return state.groupBy("country").agg(F.count_if(F.col("population") >= MILLION).alias("n_cities"))
-    if report == "top_cities":
-        return ordered_list(top_k_per_group(state, k=TOP_K))
-    return sex_share_from_totals(state.select("country", "sex", "year", "population"))
+    return _updates(spark, output, LIVE_REPORTS[report]).current()
