@@ -39,6 +39,10 @@ CASES = {
     "sex_total_reconciliation": (q.sex_total_query, sql.SEX_TOTAL_RECONCILIATION_SQL),
     "city_name_variants": (q.city_name_variants_query, sql.CITY_NAME_VARIANTS_SQL),
     "city_name_repair": (q.city_name_repair_query, sql.CITY_NAME_REPAIR_SQL),
+    "single_counts": (q.single_count_query, sql.SINGLE_COUNTS_SQL),
+    "report_footnotes": (q.report_footnotes_query, sql.REPORT_FOOTNOTES_SQL),
+    "reports_as_known": (q.reports_as_known_query, sql.REPORTS_AS_KNOWN_SQL),
+    "city_size_distribution": (q.city_size_distribution_query, sql.CITY_SIZE_DISTRIBUTION_SQL),
 }
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def share_of_group_total(
-    df: DataFrame, group: str = "country", value: str = "population", alias: str = "ratio"
+    df: DataFrame, group: str | list[str] = "country", value: str = "population", alias: str = "ratio"
 ) -> DataFrame:
     """Each row's ``value`` divided by its group's total; null when the total is 0.
 

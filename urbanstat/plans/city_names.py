@@ -6,6 +6,7 @@ once for each spelling and not for each row.
 """
 
 import unicodedata
+from itertools import combinations
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -30,16 +31,21 @@ def _plain_names(names: pd.Series) -> pd.Series:
     return names.map(plain_name)
 
 
+def _spellings(both: DataFrame, fm: DataFrame) -> DataFrame:
+    """``country, city, n_rows, plain`` of each spelling in either extract."""
+    names = [e.select(field(e, COUNTRY_POS).alias("country"), field(e, CITY_POS).alias("city")) for e in (both, fm)]
+    spellings = names[0].unionByName(names[1]).where("city is not null").groupBy("country", "city").agg(F.count("*").alias("n_rows"))
+    return spellings.withColumn("plain", _plain_names("city"))
+
+
 def city_name_variants(both: DataFrame, fm: DataFrame) -> DataFrame:
     """``country, city, main_city, n_rows`` of each spelling that has a matching one in its country.
 
     All rows of both extracts that name a city count, whatever their value. ``main_city`` is the
     matching spelling with most rows, on ties the first in code-point order.
     """
-    names = [e.select(field(e, COUNTRY_POS).alias("country"), field(e, CITY_POS).alias("city")) for e in (both, fm)]
-    spellings = names[0].unionByName(names[1]).where("city is not null").groupBy("country", "city").agg(F.count("*").alias("n_rows"))
     group = Window.partitionBy("country", "plain")
-    matched = spellings.withColumn("plain", _plain_names("city")).select(
+    matched = _spellings(both, fm).select(
         "country",
         "city",
         F.first("city").over(group.orderBy(F.desc("n_rows"), "city")).alias("main_city"),
@@ -75,3 +81,98 @@ def write_repaired_extracts(both: DataFrame, fm: DataFrame, output: str | None =
         rows = repaired.where(F.col("extract") == name).drop("extract")
         rows.write.options(**dict(CSV_OPTIONS, header="true")).csv(f"{output}/{name}")
     return repaired
+
+
+# ---------------------------------------------------------------- misspelt names
+
+# Letters that may differ between similar names.
+MOST_EDITS = 2
+# Names up to this length are found by leaving letters out, longer ones by the parts they share. A name of n letters has
+# about n² / 2 ways to leave out two.
+SHORT_NAME = 24
+
+
+def letters(plain: str) -> list[str]:
+    """A plain name's letters, each with its accents."""
+    out: list[str] = []
+    for c in plain:
+        if out and unicodedata.combining(c):
+            out[-1] += c
+        else:
+            out.append(c)
+    return out
+
+
+def name_keys(plain: str) -> list[str]:
+    """Keys of which two names with at most ``MOST_EDITS`` differences have one in common.
+
+    Short names share what is left when each loses some letters. Of a long name's ``MOST_EDITS + 1`` equal parts
+    one is unchanged, and stands in the other name at almost the same place.
+    """
+    name = letters(plain)
+    size, keys = len(name), set()
+    if size <= SHORT_NAME:
+        for n in range(min(MOST_EDITS, size) + 1):
+            keys |= {"".join(kept) for kept in combinations(name, size - n)}
+    if size > SHORT_NAME - MOST_EDITS:
+        for length in range(size - MOST_EDITS, size + MOST_EDITS + 1):
+            cuts = [length * i // (MOST_EDITS + 1) for i in range(MOST_EDITS + 2)]
+            for part, (start, end) in enumerate(zip(cuts, cuts[1:])):
+                for at in range(max(start - MOST_EDITS, 0), min(start + MOST_EDITS, size - end + start) + 1):
+                    keys.add(f"{length}/{part}/{''.join(name[at : at + end - start])}")
+    return sorted(keys)
+
+
+def edit_distance(a: list[str], b: list[str], most: int = MOST_EDITS) -> int:
+    """Least number of letters to insert, delete or replace; ``most + 1`` if there are more.
+
+    Only places at most ``most`` apart are looked at.
+    """
+    if abs(len(a) - len(b)) > most:
+        return most + 1
+    far = most + 1
+    row = {j: j for j in range(min(most, len(b)) + 1)}
+    for i, letter in enumerate(a, 1):
+        new: dict[int, int] = {}
+        for j in range(max(i - most, 0), min(i + most, len(b)) + 1):
+            if j == 0:
+                new[j] = i
+            else:
+                replaced = row.get(j - 1, far) + (letter != b[j - 1])
+                new[j] = min(replaced, row.get(j, far) + 1, new.get(j - 1, far) + 1)
+        if min(new.values()) > most:
+            return far
+        row = new
+    return min(row[len(b)], far)
+
+
+def city_name_misspellings(both: DataFrame, fm: DataFrame) -> DataFrame:
+    """``country, city, similar_city, distance, n_rows, similar_rows``: names of a country that differ in one or two letters.
+
+    Matching spellings are one name, shown by its main spelling. ``city`` is the name with fewer rows, probably the misspelt
+    one; on ties the greater in code-point order. An accented letter is one letter.
+    """
+    spelling = F.struct((-F.col("n_rows")).alias("minus"), "city")
+    names = _spellings(both, fm).groupBy("country", "plain").agg(F.min(spelling)["city"].alias("city"), F.sum("n_rows").alias("n_rows"))
+    names = materialize(names, "city-names")
+    keys = F.pandas_udf(lambda plain: plain.map(name_keys), "array<string>")
+    keyed = names.select("country", "plain", F.explode(keys("plain")).alias("key"))
+    keyed = materialize(keyed.select("country", "plain", F.xxhash64("country", "key").alias("key")), "name-keys")
+    a, b = keyed.alias("a"), keyed.alias("b")
+    shared = (F.col("a.key") == F.col("b.key")) & F.col("a.country").eqNullSafe(F.col("b.country")) & (F.col("a.plain") < F.col("b.plain"))
+    pairs = a.join(b, shared).select("a.country", F.col("a.plain").alias("plain"), F.col("b.plain").alias("other")).distinct()
+
+    @F.pandas_udf("int")
+    def distance(one: pd.Series, two: pd.Series) -> pd.Series:
+        return pd.Series([edit_distance(letters(x), letters(y)) for x, y in zip(one, two)], dtype="int32")
+
+    near = pairs.withColumn("distance", distance("plain", "other")).where(F.col("distance") <= MOST_EDITS)
+    for name, plain in (("x", "plain"), ("y", "other")):
+        own = names.select(F.col("country").alias("_country"), F.col("plain").alias("_plain"), F.struct("n_rows", "city").alias(name))
+        near = near.join(own, near["country"].eqNullSafe(F.col("_country")) & (near[plain] == F.col("_plain"))).drop("_country", "_plain")
+    first = (F.col("x.n_rows") < F.col("y.n_rows")) | ((F.col("x.n_rows") == F.col("y.n_rows")) & (F.col("x.city") > F.col("y.city")))
+    fewer, more = F.when(first, F.col("x")).otherwise(F.col("y")), F.when(first, F.col("y")).otherwise(F.col("x"))
+    return near.select(
+        "country", fewer["city"].alias("city"), more["city"].alias("similar_city"), "distance",
+        fewer["n_rows"].alias("n_rows"), more["n_rows"].alias("similar_rows"),
+    )

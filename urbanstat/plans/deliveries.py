@@ -1,7 +1,6 @@
 """What a delivery changes, in the stored cities and in the published reports.
 
-Both comparisons read the delivery's raw lines and leave the stored data as it is. Lines that cannot be
-typed are set aside; :func:`urbanstat.plans.snapshot.delivery_parts` lists them with their reasons.
+Both comparisons leave the stored data as it is. Lines that cannot be typed are set aside, with their reasons.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +8,8 @@ from pyspark.sql import functions as F
 
 from urbanstat.operators.joins import materialize
 from urbanstat.plans.jobs import csv_report_frames
-from urbanstat.plans.snapshot import delivery_parts
+from urbanstat.plans.snapshot import delivery_digest, delivery_parts, store_rejects
+from urbanstat.plans.storage import scratch_folder
 
 # Figures closer than this, relative to the larger one, count as equal.
 TOLERANCE = 1e-9
@@ -57,16 +57,20 @@ def _report_rows(both: DataFrame, fm: DataFrame) -> DataFrame:
             df.unpersist()
 
 
-def delivery_report_changes(both: DataFrame, fm: DataFrame, lines: DataFrame) -> DataFrame:
+def delivery_report_changes(
+    both: DataFrame, fm: DataFrame, lines: DataFrame, rejects_location: str | None = None
+) -> DataFrame:
     """``report, country, label, change, old_value, new_value``: figures that publishing a delivery would change.
 
     ``both`` and ``fm`` are typed observations, ``lines`` the delivery. ``change`` is ``changed``, ``added`` or
-    ``removed``.
+    ``removed``. Lines that cannot be typed are written with their reason to a folder of the delivery's own under
+    ``rejects_location`` (without it, under ``spark.checkpoint.dir``).
     """
+    (typed_both, failed), (typed_fm, failed_fm) = (delivery_parts(lines, name) for name in ("both_sexes", "female_male"))
+    rejects_location = rejects_location or scratch_folder(lines.sparkSession, "delivery-rejects")
+    store_rejects(lines.sparkSession, failed.unionByName(failed_fm), rejects_location, delivery_digest(lines))
     old = _report_rows(both, fm)
-    new = _report_rows(
-        both.unionByName(delivery_parts(lines, "both_sexes")[0]), fm.unionByName(delivery_parts(lines, "female_male")[0])
-    )
+    new = _report_rows(both.unionByName(typed_both), fm.unionByName(typed_fm))
     # One row for each side at most, so the greatest value is the only one.
     rows = old.withColumn("new", F.lit(False)).unionByName(new.withColumn("new", F.lit(True)))
     sides = rows.groupBy("report", "country", "label").agg(

@@ -10,8 +10,12 @@ folder under the session's ``spark.checkpoint.dir`` while they are being built.
 from pyspark.sql import DataFrame, SparkSession
 
 from urbanstat.operators.ingest import observations, typing_failures, valid_measure_rows
-from urbanstat.plans import city_names, deliveries, reports
+from urbanstat.plans import city_names, deliveries, history, publishing, reports
+from urbanstat.plans.city_sizes import city_size_distribution
+from urbanstat.plans.footnotes import footnotes_of_extracts
 from urbanstat.plans.jobs import text_lines
+from urbanstat.plans.series_breaks import city_series_breaks
+from urbanstat.plans.single_counts import single_counts, write_single_counts
 from urbanstat.plans.snapshot import delivery_parts, merge_delivery, upsert_snapshot
 from urbanstat.plans.storage import scratch_folder
 from urbanstat.sinks.files import read_csv_report, write_csv_report, write_text_report
@@ -231,3 +235,43 @@ def delivery_report_changes_query(spark: SparkSession, data_dir: str) -> DataFra
     """Figures of the CSV reports that the text delivery would change."""
     lines = extract_lines(spark, data_dir)
     return deliveries.delivery_report_changes(both_observations(spark, data_dir), fm_observations(spark, data_dir), lines)
+
+
+def delivery_publish_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the reports of both extracts, add the text delivery, and return the reports as published then."""
+    location = scratch_folder(spark, "publications")
+    publishing.start_publishing(spark, location, both_extract(spark, data_dir), fm_extract(spark, data_dir))
+    return publishing.publish_delivery(spark, location, extract_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------- revisions and corrections
+
+
+def single_count_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One count for each city, year and sex of both extracts, also written for the report jobs."""
+    return write_single_counts(both_extract(spark, data_dir), fm_extract(spark, data_dir))
+
+
+def reports_as_known_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV reports as they stood in every publication year."""
+    tables = both_extract(spark, data_dir), fm_extract(spark, data_dir)
+    return history.reports_as_known(*map(history.published_observations, tables))
+
+
+def report_footnotes_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Footnotes of the figures in each country's latest year."""
+    return footnotes_of_extracts(both_extract(spark, data_dir), fm_extract(spark, data_dir))
+
+
+def city_name_misspellings_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return city_names.city_name_misspellings(both_extract(spark, data_dir), fm_extract(spark, data_dir))
+
+
+def city_series_breaks_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years in which a city's series of single counts breaks."""
+    return city_series_breaks(single_counts(both_extract(spark, data_dir)))
+
+
+def city_size_distribution_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank-size slope of each country's cities, by their latest records."""
+    return city_size_distribution(reports.latest_city_records(both_observations(spark, data_dir)))

@@ -206,3 +206,56 @@ SELECT country, city, main_city, n_rows FROM grouped WHERE n > 1"""
 CITY_NAME_REPAIR_SQL = f"""{_SPELLINGS}
 SELECT r.* REPLACE (coalesce(g.main_city, r.city) AS city)
 FROM rows_of_both r LEFT JOIN grouped g ON g.country IS NOT DISTINCT FROM r.country_or_area AND g.city = r.city"""
+
+# Typed rows of both extracts with the fields that revisions and corrections read.
+_ALL_TYPED = r"""WITH all_rows AS (
+  SELECT 'both_sexes' AS extract, * FROM citypop_both UNION ALL SELECT 'female_male', * FROM citypop_fm),
+typed AS (
+  SELECT extract, country_or_area AS country, CAST(trim(year) AS INTEGER) AS year, city, sex,
+         CAST(trim(value) AS DOUBLE) AS population, city_type, value_footnotes,
+         CASE WHEN regexp_full_match(source_year, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(source_year) AS INTEGER) END AS source_year
+  FROM all_rows WHERE value IS NOT NULL AND NOT regexp_full_match(value, '[a-zA-Z]*'))"""
+
+SINGLE_COUNTS_SQL = f"""{_ALL_TYPED}
+SELECT extract, country, city, year, sex, population, source_year,
+       count(*) OVER (PARTITION BY extract, country, city, year, sex) AS n_counts
+FROM typed
+QUALIFY row_number() OVER (PARTITION BY extract, country, city, year, sex
+                           ORDER BY coalesce(city_type = 'City proper', false) DESC, source_year DESC NULLS LAST, population DESC) = 1"""
+
+REPORT_FOOTNOTES_SQL = f"""{_ALL_TYPED},
+notes AS (SELECT DISTINCT extract, country_or_area AS footnote_no, year AS footnote FROM all_rows
+          WHERE regexp_full_match(country_or_area, '[0-9]+') AND year IS NOT NULL
+            AND coalesce(area, sex, city, city_type, record_type, reliability, source_year, value, value_footnotes) IS NULL),
+latest AS (SELECT * FROM typed QUALIFY year = max(year) OVER (PARTITION BY extract, country)),
+named AS (SELECT extract, country,
+                 unnest(list_distinct(list_filter(list_transform(string_split(value_footnotes, ','), lambda n: trim(n)), lambda n: n <> ''))) AS footnote_no
+          FROM latest)
+SELECT n.extract, n.country, n.footnote_no, f.footnote, count(*) AS n_rows
+FROM named n LEFT JOIN notes f ON f.extract = n.extract AND f.footnote_no = n.footnote_no GROUP BY ALL"""
+
+REPORTS_AS_KNOWN_SQL = f"""{_ALL_TYPED},
+published AS (SELECT *, coalesce(source_year, year) AS published FROM typed),
+known AS (SELECT k.known_in, p.* FROM (SELECT DISTINCT published AS known_in FROM published) k JOIN published p ON p.published <= k.known_in),
+latest AS (SELECT * FROM known QUALIFY year = max(year) OVER (PARTITION BY known_in, extract, country)),
+cities AS (SELECT known_in, country, city, sum(population) AS p FROM latest WHERE extract = 'both_sexes' GROUP BY ALL),
+sexes AS (SELECT known_in, country, sex, sum(population) AS p FROM latest WHERE extract = 'female_male' GROUP BY ALL)
+SELECT known_in, 'population' AS report, country, CAST(NULL AS VARCHAR) AS label, sum(p) AS value FROM cities GROUP BY known_in, country
+UNION ALL
+SELECT known_in, 'citiesMillion', country, NULL, count(*) FROM cities WHERE p >= 1000000 GROUP BY known_in, country
+UNION ALL
+SELECT known_in, 'top5cities', country, city, row_number() OVER (PARTITION BY known_in, country ORDER BY p DESC, city) AS rn
+FROM cities QUALIFY rn <= 5
+UNION ALL
+SELECT known_in, 'ratioPopulation', country, sex, p / nullif(sum(p) OVER (PARTITION BY known_in, country), 0) FROM sexes"""
+
+CITY_SIZE_DISTRIBUTION_SQL = f"""WITH {TYPED_BOTH},
+latest AS (SELECT country, city, population FROM typed
+           QUALIFY row_number() OVER (PARTITION BY country, city ORDER BY year DESC, population DESC) = 1),
+ranked AS (SELECT country, population, ln(population) AS x,
+                  ln(row_number() OVER (PARTITION BY country ORDER BY population DESC)) AS y
+           FROM latest WHERE population > 0)
+SELECT country, count(*) AS n_cities,
+       CASE WHEN min(population) < max(population) THEN regr_slope(y, x) END AS slope,
+       CASE WHEN min(population) < max(population) THEN regr_r2(y, x) END AS r2
+FROM ranked GROUP BY country"""

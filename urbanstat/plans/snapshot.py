@@ -71,6 +71,23 @@ def delivery_parts(lines: DataFrame, extract: str = "both_sexes") -> tuple[DataF
     return typed, failures
 
 
+def delivery_digest(lines: DataFrame) -> str:
+    """A name for a delivery that depends on its lines only."""
+    content = lines.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("extract", "line_no", "line")).alias("digest"))
+    return "{0.n}-{0.digest}".format(content.first())
+
+
+def store_rejects(spark: SparkSession, failures: DataFrame, rejects_location: str, delivery_id: str) -> None:
+    """Write a delivery's set-aside lines and their reasons to a folder of its own, unless it is there already."""
+    rejects = f"{rejects_location}/{delivery_id}"
+    if storage.exists(spark, rejects):
+        return
+    staging = f"{rejects_location}-staging/{uuid.uuid4().hex}"
+    failures.write.parquet(staging)
+    if not storage.rename(spark, staging, rejects):
+        raise FileExistsError(f"rejects folder appeared while writing: {rejects}")
+
+
 def merge_latest(snapshot: DataFrame | None, delivery_obs: DataFrame) -> DataFrame:
     """Per (country, city): greatest year over both, greatest population of that year."""
     incoming = latest_record_per_key(delivery_obs.select(*SNAPSHOT_COLUMNS))
@@ -105,15 +122,6 @@ def merge_delivery(
     merging it again changes nothing.
     """
     typed, failures = delivery_parts(lines, extract)
-    if delivery_id is None:
-        content = lines.where(F.col("extract") == extract).agg(
-            F.count("*").alias("n"), F.bit_xor(F.xxhash64("line_no", "line")).alias("digest")
-        )
-        delivery_id = "{0.n}-{0.digest}".format(content.first())
-    rejects = f"{rejects_location}/{delivery_id}"
-    if not storage.exists(spark, rejects):
-        staging = f"{rejects_location}-staging/{uuid.uuid4().hex}"
-        failures.write.parquet(staging)
-        if not storage.rename(spark, staging, rejects):
-            raise FileExistsError(f"rejects folder appeared while writing: {rejects}")
+    delivery_id = delivery_id or delivery_digest(lines.where(F.col("extract") == extract))
+    store_rejects(spark, failures, rejects_location, delivery_id)
     return upsert_snapshot(spark, location, typed)
