@@ -2,18 +2,21 @@
 
 A document's set holds the hashes of its word shingles. The hash space is cut into buckets, and of
 each bucket's smallest hash a register keeps the number of leading zeros and some bits behind
-them. Similar sets agree in many registers. Documents that agree in a whole band of registers are
+them. Similar sets agree in many registers. Documents that agree in all registers of a band are
 candidates, those whose estimated similarity is clearly too low are left out, and the rest
 are compared on their full sets.
 
+A short document leaves most registers empty, and a line that many documents share would then fill whole
+bands. For the bands an empty register takes the next filled one's value, and each band's registers
+are far apart, so that documents meet by their whole sets only.
+
 Groups of copies can be very large, so pairs within a group are not listed one by one:
 
 * Documents with equal sets are one class, of which the first document stands for all.
-* In a small bucket of a band all pairs are compared. In a large one each document is compared with
-  a hub and, if that gives no link, with a few more. These are the documents that share the most
-  buckets: the least changed copies.
-  What two changed copies have in common, they have from there.
-* The links found so far make components. Where a large bucket still holds several, there can be
+* In a small bucket of a band all pairs are compared. Documents that share large ones make a family.
+  Each is compared with a few hubs of its family, the documents that share the most buckets: the least changed
+  copies. What two changed copies have in common, they have from there.
+* The links found so far make components. Where a family still holds several, there can be
   links between documents that aren't hubs. Its documents are dealt into blocks, and the sets of
   each two blocks are compared at once, except where all of them are in one component already.
 
@@ -33,18 +36,20 @@ from pyspark.sql.types import BooleanType
 from urbanstat.operators.joins import join_small, materialize
 
 # 2**BUCKET_BITS registers; each holds a count of leading zeros and MANTISSA_BITS bits behind them.
-BUCKET_BITS = 7
-MANTISSA_BITS = 26
-# Registers in a band. Sets of similarity s agree in one with probability s**4, so 32 bands miss
-# a pair of similarity 0.8 with probability 5e-8.
-BAND = 4
+BUCKET_BITS = 8
+MANTISSA_BITS = 10
+# Registers in a band, and bands. Sets of similarity s agree in a band with probability s**8, so 64 bands miss
+# a pair of similarity 0.85 with a probability of about 1e-8, one of 0.8 with 1e-4 at most.
+BAND = 8
+BANDS = 64
 # Pairs go unconfirmed if their estimate is this many standard errors under the threshold.
 MARGIN = 6.0
-# In buckets of up to SMALL documents all pairs are compared, in others each with HUBS of them.
+# In buckets of up to SMALL documents all pairs are compared. A family has HUBS hubs.
 SMALL = 16
-HUBS = 8
-# Documents in a block, and distinct shingles that are counted at a time, when blocks are compared.
-BLOCK = 256
+HUBS = 4
+# Documents and shingles in a block, and distinct shingles that are counted at a time, when blocks are compared.
+BLOCK = 1024
+BLOCK_SHINGLES = 1 << 20
 COLUMNS = 4096
 # Chance that the registers of unrelated hashes agree.
 COLLISION = 2.0**-MANTISSA_BITS / 3
@@ -82,7 +87,7 @@ def registers(hashes: np.ndarray) -> np.ndarray:
     width -= (low >> (width - 1).astype(np.uint64)) == 0  # where rounding went up to a power of two
     zeros = np.uint64(64 - BUCKET_BITS) - width.astype(np.uint64)
     mantissa = (low << (zeros + np.uint64(BUCKET_BITS + 1))) >> np.uint64(64 - MANTISSA_BITS)
-    out = np.zeros(1 << BUCKET_BITS, "<u4")
+    out = np.zeros(1 << BUCKET_BITS, "<u2")
     out[buckets.astype(np.int64)] = (zeros << np.uint64(MANTISSA_BITS)) + mantissa + np.uint64(1)
     return out
 
@@ -91,7 +96,7 @@ def _estimates_clear(percent: int):
     """Whether two registers' estimate leaves a similarity of ``percent`` possible."""
 
     def clear(a: bytes, b: bytes) -> bool:
-        x, y = np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4")
+        x, y = np.frombuffer(a, "<u2"), np.frombuffer(b, "<u2")
         filled = np.count_nonzero(x | y)
         alike = np.count_nonzero((x == y) & (x > 0)) / filled
         estimate = (alike - COLLISION) / (1 - COLLISION)
@@ -126,15 +131,33 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInPandas(run, "doc_id long, hashes binary")
 
 
+def band_keys(rows: np.ndarray) -> np.ndarray:
+    """A key for each band of each row of registers."""
+    n = rows.shape[1]
+    # Empty registers take the value of the next filled one, round the end if need be.
+    twice = np.concatenate([rows, rows], axis=1)[:, ::-1]
+    at = np.maximum.accumulate(np.where(twice > 0, np.arange(2 * n), 0), axis=1)
+    filled = np.take_along_axis(twice, at, axis=1)[:, ::-1][:, :n].astype(np.uint64)
+    # Each round deals all registers to bands in another fixed order.
+    rng = np.random.Generator(np.random.PCG64(1))
+    bands = np.concatenate([rng.permutation(n).reshape(-1, BAND) for _ in range(BANDS * BAND // n)])
+    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(rows), BANDS))
+    for i in range(BAND):
+        keys = _mixed(keys + filled[:, bands[:, i]])
+    return keys.view(np.int64)
+
+
 def _band_buckets(classes: DataFrame) -> DataFrame:
-    """``bucket, doc_id``: one row for each band in which a document has filled registers."""
-    width = 4 * BAND
-    bands = F.transform(
-        F.sequence(F.lit(0), F.lit((1 << BUCKET_BITS) // BAND - 1)),
-        lambda b: F.struct(b.alias("band"), F.substring("registers", b * width + 1, F.lit(width)).alias("part")),
-    )
-    rows = classes.select("doc_id", F.explode(bands).alias("b")).where(F.col("b.part") != F.lit(bytes(width)))
-    return rows.select(F.xxhash64("b.band", "b.part").alias("bucket"), "doc_id")
+    """``bucket, doc_id``: one row for each band of a document."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), BLOCK):
+                part = batch.iloc[at : at + BLOCK]
+                rows = np.frombuffer(b"".join(part["registers"]), "<u2").reshape(-1, 1 << BUCKET_BITS)
+                yield pd.DataFrame({"bucket": band_keys(rows).ravel(), "doc_id": np.repeat(part["doc_id"].to_numpy(), BANDS)})
+
+    return classes.select("doc_id", "registers").mapInPandas(run, "bucket long, doc_id long")
 
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
@@ -143,23 +166,29 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
     return materialize(members.join(sizes, "bucket"), "shared-buckets")
 
 
-def _pairs_to_compare(shared: DataFrame) -> DataFrame:
-    """``hub, doc_id, first``: all pairs of small buckets; in large ones, each document with the hubs.
-
-    ``first`` is false for pairs with a second or later hub only.
-    """
-    small, large = shared.where(F.col("size") <= SMALL), shared.where(F.col("size") > SMALL)
+def _pairs_in_small(shared: DataFrame) -> DataFrame:
+    """``hub, doc_id``: all pairs of small buckets."""
+    small = shared.where(F.col("size") <= SMALL)
     listed = small.groupBy("bucket").agg(F.array_sort(F.collect_list("doc_id")).alias("ids"))  # at most SMALL
     firsts = listed.select("ids", F.posexplode("ids").alias("at", "hub"))
-    each = firsts.select("hub", F.explode(F.slice("ids", F.col("at") + 2, F.lit(SMALL))).alias("doc_id"))
-    central = large.groupBy("doc_id").agg(F.sum("size").alias("shared"))
-    order = Window.partitionBy("bucket").orderBy(F.desc("shared"), "doc_id")
-    ranked = large.join(central, "doc_id").withColumn("place", F.row_number().over(order))
-    hub = F.struct(F.col("doc_id").alias("hub"), (F.col("place") == 1).alias("first"))
-    hubs = ranked.where(F.col("place") <= HUBS).groupBy("bucket").agg(F.collect_list(hub).alias("hubs"))
-    stars = large.join(hubs, "bucket").select("doc_id", F.explode("hubs").alias("h")).select("h.hub", "doc_id", "h.first")
-    pairs = each.withColumn("first", F.lit(True)).unionByName(stars.where("hub != doc_id"))
-    return pairs.groupBy("hub", "doc_id").agg(F.bool_or("first").alias("first"))
+    return firsts.select("hub", F.explode(F.slice("ids", F.col("at") + 2, F.lit(SMALL))).alias("doc_id"))
+
+
+def _families(shared: DataFrame) -> DataFrame:
+    """``doc_id, shared, family``: documents that share large buckets, and with how many documents."""
+    large = shared.where(F.col("size") > SMALL)
+    least = large.groupBy("bucket").agg(F.min("doc_id").alias("b"))
+    tied = large.join(least, "bucket").select(F.col("doc_id").alias("a"), "b").where("a != b").distinct()
+    families = connected_components(tied).toDF("doc_id", "family")
+    members = large.groupBy("doc_id").agg(F.sum("size").alias("shared")).join(families, "doc_id", "left")
+    return materialize(members.withColumn("family", F.coalesce("family", "doc_id")), "families")
+
+
+def _pairs_with_hubs(families: DataFrame) -> DataFrame:
+    """``hub, doc_id``: each document with the hubs of its family."""
+    order = Window.partitionBy("family").orderBy(F.desc("shared"), "doc_id")
+    hubs = families.withColumn("place", F.row_number().over(order)).where(F.col("place") <= HUBS)
+    return families.join(hubs.select("family", F.col("doc_id").alias("hub")), "family").where("hub != doc_id").select("hub", "doc_id")
 
 
 def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -253,27 +282,23 @@ def _links_of_blocks(percent: int):
     return run
 
 
-def _further_links(large: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``hub, doc_id``: the links that join components whose documents share large buckets."""
-    component = F.coalesce("component_id", "doc_id").alias("component_id")
-    members = materialize(large.join(components, "doc_id", "left").select("bucket", "doc_id", component), "large-buckets")
-    several = members.groupBy("bucket").agg(
-        F.min("doc_id").alias("b"), F.min("component_id").alias("least"), F.max("component_id").alias("most")
-    ).where("least < most")
-    # Buckets that have documents in common are one family, so that no pair is compared in each of them.
-    tied = materialize(members.join(several, "bucket").select(F.col("doc_id").alias("a"), "b", "component_id").distinct(), "families")
-    families = connected_components(tied.select("a", "b").where("a != b")).toDF("doc_id", "family")
-    own = tied.select(F.col("a").alias("doc_id"), "component_id").distinct().join(families, "doc_id", "left")
-    own = materialize(own.select("doc_id", "component_id", F.coalesce("family", "doc_id").alias("family")), "family-members")
-    counts = own.groupBy("family", "component_id").agg(F.count("*").alias("n"))
-    largest = counts.groupBy("family").agg(F.sum("n").alias("all"), F.max(F.struct("n", "component_id")).alias("m"))
-
-    def blocks(n):
-        return F.ceil(n / BLOCK).cast("int")
+def _further_links(families: DataFrame, sizes: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``hub, doc_id``: the links that join components within a family."""
+    own = families.join(components, "doc_id", "left").join(sizes, "doc_id")
+    own = own.select("family", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    own = materialize(own, "family-members")
+    counts = own.groupBy("family", "component_id").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    largest = counts.groupBy("family").agg(
+        F.sum("n").alias("all"), F.sum("shingles").alias("all_shingles"), F.max(F.struct("n", "component_id", "shingles")).alias("m")
+    ).where(F.col("all") > F.col("m.n"))
+
+    def blocks(n, shingles):
+        return F.ceil(F.greatest(n / BLOCK, shingles / BLOCK_SHINGLES)).cast("int")
 
     # The largest component's documents have blocks of their own, which aren't compared with each other.
     main = F.col("component_id") == F.col("m.component_id")
-    others, mains = blocks(F.col("all") - F.col("m.n")), blocks(F.col("m.n"))
+    others = blocks(F.col("all") - F.col("m.n"), F.col("all_shingles") - F.col("m.shingles"))
+    mains = blocks(F.col("m.n"), F.col("m.shingles"))
     dealt = own.join(largest, "family").select(
         "family", "doc_id", "component_id", main.alias("main"), others.alias("others"), mains.alias("mains"),
         F.pmod(F.xxhash64("doc_id"), F.when(main, mains).otherwise(others)).cast("int").alias("block"),
@@ -300,26 +325,25 @@ def near_duplicates(
     """
     docs = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     signatures = materialize(_signatures(docs, words), "signatures")
-    first = F.min(F.struct("doc_id", "registers"))
+    first = F.min(F.struct("doc_id", "n_shingles", "registers"))
     classes = signatures.where("digest is not null").groupBy("digest").agg(first.alias("c")).select("digest", "c.*")
     classes = materialize(classes, "set-classes")
-    shared = _shared_buckets(_band_buckets(classes))
-    pairs = materialize(_pairs_to_compare(shared), "hub-pairs")
-    ids = pairs.select("doc_id").union(pairs.select("hub")).distinct()
-    sets = materialize(_sets(join_small(docs, ids, "doc_id"), words), "shingle-sets")
+    # A set of fewer shingles can't be this similar to another one.
+    linkable = classes.where(100 * F.col("n_shingles") >= percent * (F.col("n_shingles") + 1))
+    shared = _shared_buckets(_band_buckets(linkable))
+    families = _families(shared)
+    pairs = _pairs_in_small(shared).unionByName(_pairs_with_hubs(families)).select(
+        F.least("hub", "doc_id").alias("hub"), F.greatest("hub", "doc_id").alias("doc_id")
+    )
     marks = classes.select("doc_id", "registers")
-
-    def links(pairs: DataFrame) -> DataFrame:
-        near = pairs.join(marks, "doc_id").join(marks.toDF("hub", "hub_registers"), "hub")
-        near = near.where(_estimates_clear(percent)("registers", "hub_registers")).select("hub", "doc_id")
-        return materialize(_linked(_with_sets(near, sets), percent), "links")
-
-    found = links(pairs.where("first"))
-    # Only documents that have no link yet are compared with further hubs.
-    linked = found.select("doc_id").union(found.select("hub")).distinct()
-    found = found.unionByName(links(pairs.where("not first").join(linked, "doc_id", "left_anti")))
-    components = connected_components(found.toDF("a", "b"))
-    further = _further_links(shared.where(F.col("size") > SMALL), components, sets, percent)
+    near = pairs.distinct().join(marks, "doc_id").join(marks.toDF("hub", "hub_registers"), "hub")
+    near = near.where(_estimates_clear(percent)("registers", "hub_registers")).select("hub", "doc_id")
+    near = materialize(near, "pairs-to-confirm")
+    ids = near.select("doc_id").union(near.select("hub")).union(families.select("doc_id")).distinct()
+    sets = materialize(_sets(join_small(docs, ids, "doc_id"), words), "shingle-sets")
+    links = materialize(_linked(_with_sets(near, sets), percent), "links").toDF("a", "b")
+    components = connected_components(links)
+    further = _further_links(families, classes.select("doc_id", "n_shingles"), components, sets, percent)
     if not further.isEmpty():
         components = connected_components(components.toDF("a", "b").unionByName(further.toDF("a", "b")))
     groups = classes.join(components, "doc_id", "left").select("digest", F.coalesce("component_id", "doc_id").alias("component_id"))
