@@ -5,10 +5,11 @@ hash in their neighbourhood. Equal passages have equal words, so the same places
 each copy, and a passage of ``MIN_WORDS`` words holds at least one, with ``HEAD`` words of the passage
 after it.
 
-Two places that begin alike are a pair. If there are more, those are paired that also agree in all words
-that a passage of ``MIN_WORDS`` words around them can have. The others are looked up by each such
-passage. A place is paired with one other document only, so a passage in a thousand documents
-makes a thousand pairs and not a million. Matches are extended to both sides on the documents' full texts.
+Suffixes are sorted by their first words, and among those by all words that a passage of ``MIN_WORDS`` words around
+their places can have. Each is compared with its neighbour in the sort, the nearest one of another document. Where
+neighbours agree in their first words only, they are sorted again by each such passage around them. A place is
+paired with one other document, so a passage in a thousand documents makes a thousand pairs and not a
+million. Matches are extended to the left and right on full texts, which are read once for each two documents.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbanstat.operators.joins import materialize
@@ -26,6 +27,9 @@ MIN_WORDS = 50
 # Words that a place is known by, and places among which one is kept.
 HEAD = 24
 NEIGHBOURHOOD = MIN_WORDS - HEAD + 1
+# Equal suffixes that one task sorts, and pairs of texts that are compared at a time.
+PIECE = 1 << 20
+TEXT_PAIRS = 256
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(FACTOR), -1, 1 << 64))
 
@@ -83,16 +87,24 @@ def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _ends(rows: DataFrame, *keys: str) -> DataFrame:
-    """First and last place for each key; they are in different documents if any two are."""
+    """First and last place for each key, which are in different documents if any two are, and their number."""
     place = F.struct("doc_id", "at")
-    return rows.groupBy(*keys).agg(F.min(place).alias("low"), F.max(place).alias("high"))
+    return rows.groupBy(*keys).agg(F.min(place).alias("low"), F.max(place).alias("high"), F.count("*").alias("n_places"))
 
 
-def _partners(rows: DataFrame) -> DataFrame:
-    """Each place with the first or else the last one of its key, whichever is in another document."""
-    other = F.when(F.col("doc_id") != F.col("low.doc_id"), F.col("low")).otherwise(F.col("high"))
-    return rows.where("low.doc_id != high.doc_id").select(
-        "doc_id", "at", other["doc_id"].alias("other_id"), other["at"].alias("other_at")
+def _neighbours(rows: DataFrame, *keys: str) -> DataFrame:
+    """Each place with the last one before it, in the order of documents, that has the same keys in another document.
+
+    Very many places of one key are sorted in pieces. The first document of a piece gets the key's first or else
+    last place, whichever is in another document.
+    """
+    piece = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n_places") / PIECE)).alias("piece")
+    shared = rows.where("low.doc_id != high.doc_id").select("*", piece)
+    documents_before = Window.partitionBy(*keys, "piece").orderBy("doc_id").rangeBetween(Window.unboundedPreceding, -1)
+    end = F.when(F.col("doc_id") != F.col("low.doc_id"), F.col("low")).otherwise(F.col("high"))
+    other = F.coalesce(F.max(F.struct("doc_id", "at")).over(documents_before), end)
+    return shared.withColumn("other", other).select(
+        "doc_id", "at", F.col("other.doc_id").alias("other_id"), F.col("other.at").alias("other_at")
     )
 
 
@@ -114,7 +126,8 @@ def _pairs(docs: DataFrame) -> DataFrame:
     places = open_.groupBy("doc_id").agg(F.collect_list("at").alias("places"))
     windows = docs.join(places, "doc_id").mapInPandas(_windows, "window long, doc_id long, at int")
     windows = materialize(windows, "passage-windows")
-    return two.unionByName(_partners(more)).unionByName(_partners(windows.join(_ends(windows, "window"), "window")))
+    around = windows.join(_ends(windows, "window"), "window")
+    return two.unionByName(_neighbours(more, "head", "context")).unionByName(_neighbours(around, "window"))
 
 
 def _extended(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -122,19 +135,34 @@ def _extended(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     hashes = lru_cache(64)(word_hashes)
     for batch in batches:
         out = []
-        for doc_id, other_id, shift, text, other in batch[["doc_id", "other_id", "shift", "text", "other"]].itertuples(index=False):
+        for doc_id, other_id, shifts, text, other in batch[["doc_id", "other_id", "shifts", "text", "other"]].itertuples(index=False):
             a, b = hashes(text), hashes(other)
-            first = max(0, shift)
-            size = min(len(a) - first, len(b) - (first - shift))
-            same = a[first : first + size] == b[first - shift : first - shift + size]
-            turns = np.flatnonzero(np.diff(np.concatenate([[False], same, [False]]).astype(np.int8)))
-            for start, end in turns.reshape(-1, 2) + first:
-                if end - start >= MIN_WORDS:
-                    out.append((doc_id, start, end, other_id, start - shift))
-                    out.append((other_id, start - shift, end - shift, doc_id, start))
+            for shift in shifts.tolist():
+                first = max(0, shift)
+                size = min(len(a) - first, len(b) - (first - shift))
+                same = a[first : first + size] == b[first - shift : first - shift + size]
+                turns = np.flatnonzero(np.diff(np.concatenate([[False], same, [False]]).astype(np.int8)))
+                for start, end in turns.reshape(-1, 2) + first:
+                    if end - start >= MIN_WORDS:
+                        out.append((doc_id, start, end, other_id, start - shift))
+                        out.append((other_id, start - shift, end - shift, doc_id, start))
         yield pd.DataFrame(out, columns=["doc_id", "start_word", "end_word", "other_id", "other_start"])
 
 
+def _extend(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The passages of each two documents around their matched places."""
+    spark = pairs.sparkSession
+    both = pairs.join(texts, "doc_id").join(texts.toDF("other_id", "other"), "other_id")
+    schema = "doc_id long, start_word int, end_word int, other_id long, other_start int"
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(rows)
+    spark.conf.set(rows, TEXT_PAIRS)  # each row holds two texts, which can be long
+    try:
+        return materialize(both.mapInPandas(_extended, schema), "passages")
+    finally:
+        spark.conf.set(rows, usual)
+
+
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, start_word, end_word, other_id, other_start``: passages that another document has too.
 
@@ -144,9 +172,10 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     integer and unique; other columns aren't used.
     """
     docs = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    matches = materialize(_pairs(docs).select("doc_id", "other_id", (F.col("at") - F.col("other_at")).alias("shift")).distinct(), "matches")
-    ids = matches.select("doc_id").union(matches.select("other_id")).distinct()
-    texts = materialize(docs.join(ids, "doc_id"), "matched-texts")
-    both = matches.join(texts, "doc_id").join(texts.toDF("other_id", "other"), "other_id")
-    schema = "doc_id long, start_word int, end_word int, other_id long, other_start int"
-    return both.mapInPandas(_extended, schema).distinct()
+    found, shift = _pairs(docs), F.col("at") - F.col("other_at")
+    swapped = F.col("doc_id") > F.col("other_id")
+    shifts = F.collect_set(F.when(swapped, -shift).otherwise(shift)).alias("shifts")  # at most one for each two words
+    pairs = found.groupBy(F.least("doc_id", "other_id").alias("low_id"), F.greatest("doc_id", "other_id").alias("high_id"))
+    pairs = materialize(pairs.agg(shifts).toDF("doc_id", "other_id", "shifts"), "matches")
+    ids = pairs.select("doc_id").union(pairs.select("other_id")).distinct()
+    return _extend(pairs, materialize(docs.join(ids, "doc_id"), "matched-texts")).distinct()
