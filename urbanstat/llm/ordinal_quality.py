@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from urbanstat.operators.joins import join_small
 
 FEATURES = 1 << 18
-# Features in fewer documents of the sample say nothing that can be relied on.
-LEAST_DOCUMENTS = 8
+# Squared gradients that a feature starts with. The weight of one that only a few documents have stays small.
+DAMPING = 1e-2
 EPOCHS = 40
 BATCH = 256
 RATE = 0.1
@@ -66,10 +66,8 @@ class OrdinalModel:
 
 def fit(rows: list[np.ndarray], grades: np.ndarray, levels: int) -> OrdinalModel:
     """Fit weights and ordered thresholds by stochastic gradient steps on the likelihood of P(grade > k)."""
-    frequent = np.bincount(np.concatenate(rows), minlength=FEATURES) >= LEAST_DOCUMENTS
-    rows = [r[frequent[r]] for r in rows]
     model = OrdinalModel(np.zeros(FEATURES), np.linspace(-1.0, 1.0, levels - 1))
-    squares, threshold_squares = np.full(FEATURES, 1e-6), np.full(levels - 1, 1e-6)
+    squares, threshold_squares = np.full(FEATURES, DAMPING), np.full(levels - 1, 1e-6)
     above = grades[:, None] > np.arange(levels - 1)[None, :]
     rng = np.random.default_rng(0)
     for _ in range(EPOCHS):
