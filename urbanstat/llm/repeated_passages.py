@@ -39,21 +39,44 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A hash of each two hashes in a row."""
+    out = (left ^ (right >> np.uint64(31)) ^ (right * INVERSE)) * FACTOR
+    return out ^ (out >> np.uint64(29))
+
+
 def _heads(words: np.ndarray) -> np.ndarray:
     """A hash of the ``HEAD`` words from each place on that has so many."""
-    out = np.zeros(max(0, len(words) - HEAD + 1), np.uint64)
-    for i in range(HEAD):
-        out = (out ^ words[i : i + len(out)]) * FACTOR
-        out ^= out >> np.uint64(29)
+    if len(words) < HEAD:
+        return np.zeros(0, np.uint64)
+    # Hashes of 1, 2, 4, ... words are joined to those of HEAD words.
+    run, size, out, done = words, 1, None, 0
+    while done < HEAD:
+        if HEAD & size:
+            out = run if out is None else _joined(out[: len(run) - done], run[done:])
+            done += size
+        if done < HEAD:
+            run, size = _joined(run[:-size], run[size:]), 2 * size
     return out
 
 
+def _least_places(heads: np.ndarray) -> np.ndarray:
+    """For each ``NEIGHBOURHOOD`` places in a row, the first one with the smallest hash."""
+    if len(heads) < NEIGHBOURHOOD:
+        return np.zeros(0, np.int64)
+    # The least of 1, 2, 4, ... places, and at last of two such runs that overlap.
+    at, least, size = np.arange(len(heads)), heads, 1
+    while size < NEIGHBOURHOOD:
+        step = min(size, NEIGHBOURHOOD - size)
+        later = least[step:] < least[:-step]
+        at, least = np.where(later, at[step:], at[:-step]), np.where(later, least[step:], least[:-step])
+        size += step
+    return at
+
+
 def chosen_places(heads: np.ndarray) -> np.ndarray:
     """Places with the smallest hash of any ``NEIGHBOURHOOD`` places in a row."""
-    if len(heads) < NEIGHBOURHOOD:
-        return np.array([], np.int64)
-    view = np.lib.stride_tricks.sliding_window_view(heads, NEIGHBOURHOOD)
-    return np.unique(view.argmin(axis=1) + np.arange(len(view)))
+    return np.unique(_least_places(heads))
 
 
 def _span_hashes(words: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -81,8 +104,7 @@ def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for doc_id, text, places in batch[["doc_id", "text", "places"]].itertuples(index=False):
             words = word_hashes(text)
-            view = np.lib.stride_tricks.sliding_window_view(_heads(words), NEIGHBOURHOOD)
-            at = np.flatnonzero(np.isin(view.argmin(axis=1) + np.arange(len(view)), places))
+            at = np.flatnonzero(np.isin(_least_places(_heads(words)), places))
             yield pd.DataFrame({"window": _span_hashes(words, at, at + MIN_WORDS).view(np.int64), "doc_id": doc_id, "at": at})
 
 
