@@ -6,6 +6,7 @@ import os
 import pytest
 
 from tests.oracle import duckdb_rows
+from urbanstat.plans import city_sketches
 from urbanstat.plans import queries as q
 from urbanstat.plans import reference_sql as sql
 
@@ -42,3 +43,18 @@ def test_city_size_quantiles_within_rank_bound(spark, sf_dir):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(r - target) for r in ranks) <= tol, (country, p, v)
+
+
+def test_united_sketches_count_each_city_once(spark, tmp_dir):
+    # Made-up cities; the deliveries overlap by half.
+    location = f"{tmp_dir}/sketches"
+    schema = "country string, city string"
+    for delivery, first in (("one", 0), ("two", 1000)):
+        rows = [("A", f"city {i}") for i in range(first, first + 2000)] + [(None, "x"), (None, delivery)]
+        city_sketches.store_city_sketches(spark.createDataFrame(rows, schema), location, delivery)
+        city_sketches.store_city_sketches(spark.createDataFrame([("B", "never stored")], schema), location, delivery)
+    both = {r.country: r.n_cities for r in city_sketches.distinct_cities(spark, location).collect()}
+    one = {r.country: r.n_cities for r in city_sketches.distinct_cities(spark, location, ["one"]).collect()}
+    assert both.keys() == one.keys() == {"A", None} and both[None] == 3 and one[None] == 2
+    assert abs(both["A"] - 3000) < 3000 * 0.05 and abs(one["A"] - 2000) < 2000 * 0.05
+    assert city_sketches.distinct_cities(spark, f"{tmp_dir}/none").count() == 0

@@ -10,7 +10,7 @@ folder under the session's ``spark.checkpoint.dir`` while they are being built.
 from pyspark.sql import DataFrame, SparkSession
 
 from urbanstat.operators.ingest import observations, typing_failures, valid_measure_rows
-from urbanstat.plans import city_names, deliveries, history, publishing, reports
+from urbanstat.plans import city_names, city_sketches, deliveries, history, publishing, reports
 from urbanstat.plans.city_sizes import city_size_distribution
 from urbanstat.plans.footnotes import footnotes_of_extracts
 from urbanstat.plans.jobs import text_lines
@@ -275,3 +275,11 @@ def city_series_breaks_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_size_distribution_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank-size slope of each country's cities, by their latest records."""
     return city_size_distribution(reports.latest_city_records(both_observations(spark, data_dir)))
+
+
+def distinct_cities_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated cities that the both-sexes table and the text delivery report together, from a sketch of each."""
+    location = scratch_folder(spark, "city-sketches")
+    city_sketches.store_city_sketches(both_observations(spark, data_dir), location, "stored")
+    city_sketches.store_city_sketches(delivery_parts(extract_lines(spark, data_dir))[0], location, "delivered")
+    return city_sketches.distinct_cities(spark, location)
