@@ -17,10 +17,11 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
     )
     session = builder.getOrCreate()
-    session.sparkContext.setLogLevel("ERROR")
-    # Tests name their own shared folder only when the environment gives none.
+    # Tests name their own shared folder only when the environment gives none. It can't be set on a running session.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints")).getOrCreate()
+    session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
     yield session
     session.stop()
