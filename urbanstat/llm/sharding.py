@@ -20,8 +20,6 @@ from urbanstat.operators.joins import materialize
 
 # monotonically_increasing_id() holds the task in its upper bits and the row's place in these lower bits.
 PLACE_BITS = 33
-# Rows whose texts give the bin limits of a text dimension. They only decide how evenly its bins are filled.
-TEXT_SAMPLE = 10_000
 
 
 def hilbert_index(coordinates: list[Column], bits: int) -> Column:
@@ -73,24 +71,38 @@ def hilbert_index(coordinates: list[Column], bits: int) -> Column:
     return let(flipped, interleaved)
 
 
-def _text_limits(df: DataFrame, name: str, key: str, n: int) -> list[str]:
-    """Texts that cut a column into ``n`` about equally filled bins, from rows picked by a hash of their key."""
-    sample = df.select(F.col(name).alias("text"), F.xxhash64(key).alias("hash")).where("text is not null").orderBy("hash").limit(TEXT_SAMPLE)
-    placed = sample.withColumn("place", F.ntile(n).over(Window.orderBy("text")))
-    return [r["text"] for r in placed.groupBy("place").agg(F.max("text").alias("text")).orderBy("place").collect()][: n - 1]
+def _text_limits(df: DataFrame, name: str, n: int) -> list[str]:
+    """The last text of each of ``n`` equally long runs of all rows with a text, in text order; the last run's is left out.
+
+    Texts are counted, and the counts are added up in order: within each task of a range-partitioned sort, then over the tasks.
+    """
+    counts = df.select(F.col(name).alias("text")).where("text is not null").groupBy("text").agg(F.count("*").alias("n"))
+    counts = materialize(counts.repartitionByRange("text").withColumn("task", F.spark_partition_id()), "text-counts")
+    tasks = counts.groupBy("task").agg(F.sum("n").alias("in_task"))
+    before = F.sum("in_task").over(Window.orderBy("task")) - F.col("in_task")
+    tasks = tasks.select("task", before.alias("before"), F.sum("in_task").over(Window.partitionBy(F.lit(1))).alias("rows"))
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("task").orderBy("text"))
+    placed = counts.join(F.broadcast(tasks), "task").select("text", "n", "rows", upto.alias("upto"))
+
+    def ends_here(run: Column) -> Column:
+        end = run * F.floor(F.col("rows") / n) + F.least(run, F.col("rows") % n)
+        return (end > F.col("upto") - F.col("n")) & (end <= F.col("upto"))
+
+    runs = F.filter(F.sequence(F.lit(1), F.lit(n - 1)), ends_here)
+    return [r["text"] for r in placed.select("text", F.explode(runs).alias("run")).orderBy("run").collect()]
 
 
-def cell_coordinates(df: DataFrame, dimensions: list[str], bits: int, key: str) -> list[Column]:
+def cell_coordinates(df: DataFrame, dimensions: list[str], bits: int) -> list[Column]:
     """For each dimension, the bin of a row: 0 to ``2**bits - 1``, bins about equally filled.
 
     Equal values share a bin, so a frequent value leaves some bins empty. Texts are compared whole. The bin limits are
-    ``2**bits - 1`` approximate quantiles, of all rows for numbers and of a sample for texts.
+    ``2**bits - 1`` quantiles of all rows: exact ones for texts, approximate ones for numbers.
     """
     n = 1 << bits
     at = F.array(*[F.lit(i / n) for i in range(1, n)])
     texts = [d for d in dimensions if isinstance(df.schema[d].dataType, StringType)]
     orders = {d: F.col(d) if d in texts else F.coalesce(F.col(d).cast("double"), F.lit(float("-inf"))) for d in dimensions}
-    limits = {d: _text_limits(df, d, key, n) for d in texts}
+    limits = {d: _text_limits(df, d, n) for d in texts}
     numbers = [d for d in dimensions if d not in texts]
     if numbers:
         found = df.agg(*[F.percentile_approx(orders[d], at, 10_000).alias(f"q{i}") for i, d in enumerate(numbers)]).first()
@@ -111,7 +123,7 @@ def hilbert_shards(df: DataFrame, key: str, dimensions: list[str], shards: int,
     names of the new ones are replaced. The result is read from a table that is written
     under ``spark.checkpoint.dir``, so pass only the columns that are needed.
     """
-    curve = hilbert_index(cell_coordinates(df, dimensions, bits, key), bits)
+    curve = hilbert_index(cell_coordinates(df, dimensions, bits), bits)
     # The caller's columns travel in one of their own, whatever their names.
     rows = df.select(F.struct("*").alias("row"), curve.alias("curve_index"), F.col(key).alias("key"))
     ordered = rows.repartitionByRange("curve_index", "key").sortWithinPartitions("curve_index", "key")
