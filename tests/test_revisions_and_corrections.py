@@ -118,6 +118,7 @@ def test_one_count_is_kept_and_stays_when_the_job_runs_again(spark, tmp_dir):
     )
     kept = {("both_sexes", "A", "x", 2000, "Both", 6.0, 2001, 4), ("both_sexes", None, "x", 2000, "Both", 1.0, None, 1)}
     assert rows(write_single_counts(both, both.where("false"), f"{tmp_dir}/out")) == kept
+    assert all(name.endswith(".csv.gz") for name in os.listdir(f"{tmp_dir}/out/both_sexes") if name.startswith("part-"))
     again = rows(single_counts(read_extract_csv(spark, f"{tmp_dir}/out/both_sexes")).drop("row"))
     assert again == {(*r[1:-1], 1) for r in kept}
 

@@ -16,6 +16,13 @@ from urbanstat.plans.storage import scratch_folder
 
 # Default bound for broadcasting a per-country or per-file table.
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+# Rows that a task gets when rows are dealt before they are compared, so that its memory doesn't grow with the table.
+ROWS_PER_TASK = 500_000
+
+
+def deal_rows(df: DataFrame, rows: int, *columns: Column | str) -> DataFrame:
+    """``df``, which has about ``rows`` rows, dealt by ``columns`` over as many tasks as that number needs."""
+    return df.repartition(max(rows // ROWS_PER_TASK + 1, df.sparkSession.sparkContext.defaultParallelism), *columns)
 
 
 def materialize(df: DataFrame, purpose: str = "intermediate") -> DataFrame:

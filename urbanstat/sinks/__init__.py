@@ -1,5 +1,5 @@
-"""Report writers: one headerless CSV file, or tuple-shaped text lines."""
+"""Report writers: one headerless CSV file, tuple-shaped text lines, or whole extracts."""
 
-from urbanstat.sinks.files import read_csv_report, write_csv_report, write_text_report
+from urbanstat.sinks.files import read_csv_report, write_csv_report, write_extract_csv, write_text_report
 
-__all__ = ["read_csv_report", "write_csv_report", "write_text_report"]
+__all__ = ["read_csv_report", "write_csv_report", "write_extract_csv", "write_text_report"]

@@ -19,6 +19,15 @@ CSV_OPTIONS = {
 }
 
 
+# Whole extracts are long and repetitive: packed they take about a tenth of the disk. Readers unpack them by their ending.
+EXTRACT_CSV_OPTIONS = dict(CSV_OPTIONS, header="true", compression="gzip")
+
+
+def write_extract_csv(extract: DataFrame, path: str) -> None:
+    """Write all fields of an extract as headed, gzip-packed CSV files into the new folder ``path``."""
+    extract.write.mode("errorifexists").options(**EXTRACT_CSV_OPTIONS).csv(path)
+
+
 def write_csv_report(df: DataFrame, path: str, order: list[str] | None = None, drop: list[str] | None = None) -> None:
     """Write ``df`` as one headerless CSV part file into the new folder ``path``.
 
