@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType
 from urbanstat.operators.joins import join_small, materialize
 from urbanstat.plans.storage import scratch_folder
 from urbanstat.schema import CITY_POS, COUNTRY_POS, EXTRACT_COLUMNS
-from urbanstat.sinks.files import CSV_OPTIONS
+from urbanstat.sinks.files import write_extract_csv
 from urbanstat.sources.extracts import field
 
 
@@ -78,8 +78,7 @@ def write_repaired_extracts(both: DataFrame, fm: DataFrame, output: str | None =
     repaired = materialize(repair_city_names(both, fm), "repaired-rows")
     output = output or scratch_folder(both.sparkSession, "repaired-extracts")
     for name in ("both_sexes", "female_male"):
-        rows = repaired.where(F.col("extract") == name).drop("extract")
-        rows.write.options(**dict(CSV_OPTIONS, header="true")).csv(f"{output}/{name}")
+        write_extract_csv(repaired.where(F.col("extract") == name).drop("extract"), f"{output}/{name}")
     return repaired
 
 
