@@ -153,25 +153,26 @@ def city_name_misspellings(both: DataFrame, fm: DataFrame) -> DataFrame:
     """
     spelling = F.struct((-F.col("n_rows")).alias("minus"), "city")
     names = _spellings(both, fm).groupBy("country", "plain").agg(F.min(spelling)["city"].alias("city"), F.sum("n_rows").alias("n_rows"))
-    names = materialize(names, "city-names")
+    names = materialize(names.withColumn("id", F.monotonically_increasing_id()), "city-names")
     keys = F.pandas_udf(lambda plain: plain.map(name_keys), "array<string>")
-    keyed = names.select("country", "plain", F.explode(keys("plain")).alias("key"))
-    keyed = materialize(keyed.select("country", "plain", F.xxhash64("country", "key").alias("key")), "name-keys")
+    # A name has about a hundred keys, so only their hashes and its number are shuffled, and once for both sides of the join.
+    keyed = names.select("id", "country", F.explode(keys("plain")).alias("key"))
+    keyed = keyed.select("id", F.xxhash64("country", "key").alias("key")).repartition("key")
     a, b = keyed.alias("a"), keyed.alias("b")
-    shared = (F.col("a.key") == F.col("b.key")) & F.col("a.country").eqNullSafe(F.col("b.country")) & (F.col("a.plain") < F.col("b.plain"))
-    pairs = a.join(b, shared).select("a.country", F.col("a.plain").alias("plain"), F.col("b.plain").alias("other")).distinct()
+    shared = (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id"))
+    pairs = a.join(b.hint("merge"), shared).select(F.col("a.id").alias("one"), F.col("b.id").alias("two")).distinct()
+    for name, number in (("x", "one"), ("y", "two")):
+        pairs = pairs.join(names.select(F.col("id").alias(number), F.struct("country", "plain", "n_rows", "city").alias(name)), number)
+    pairs = pairs.where(F.col("x.country").eqNullSafe(F.col("y.country")))
 
     @F.pandas_udf("int")
     def distance(one: pd.Series, two: pd.Series) -> pd.Series:
         return pd.Series([edit_distance(letters(x), letters(y)) for x, y in zip(one, two)], dtype="int32")
 
-    near = pairs.withColumn("distance", distance("plain", "other")).where(F.col("distance") <= MOST_EDITS)
-    for name, plain in (("x", "plain"), ("y", "other")):
-        own = names.select(F.col("country").alias("_country"), F.col("plain").alias("_plain"), F.struct("n_rows", "city").alias(name))
-        near = near.join(own, near["country"].eqNullSafe(F.col("_country")) & (near[plain] == F.col("_plain"))).drop("_country", "_plain")
+    near = pairs.withColumn("distance", distance("x.plain", "y.plain")).where(F.col("distance") <= MOST_EDITS)
     first = (F.col("x.n_rows") < F.col("y.n_rows")) | ((F.col("x.n_rows") == F.col("y.n_rows")) & (F.col("x.city") > F.col("y.city")))
     fewer, more = F.when(first, F.col("x")).otherwise(F.col("y")), F.when(first, F.col("y")).otherwise(F.col("x"))
     return near.select(
-        "country", fewer["city"].alias("city"), more["city"].alias("similar_city"), "distance",
+        "x.country", fewer["city"].alias("city"), more["city"].alias("similar_city"), "distance",
         fewer["n_rows"].alias("n_rows"), more["n_rows"].alias("similar_rows"),
     )
