@@ -135,6 +135,17 @@ def test_reports_as_known_leave_out_later_publications(spark):
     assert {(k, c, v) for k, report, c, _, v in known if report == "citiesMillion"} == {(k, "B", 1.0) for k in range(2000, 2004)}
 
 
+def test_totals_that_hold_in_the_same_years_are_ranked_together_and_with_others(spark):
+    both = text_rows(
+        spark,
+        *[("A", "2000", "Both", f"c{i}", None, "2001", str(10 + i)) for i in range(7)],
+        ("A", "2000", "Both", "c0", None, "2002", "90"), ("A", "2000", "Both", "d", None, "2003", "15"),
+    )
+    known = rows(reports_as_known(published_observations(both), published_observations(both.where("false"))))
+    top = {k: [c for _, c in sorted((v, c) for y, report, _, c, v in known if (y, report) == (k, "top5cities"))] for k in (2001, 2002, 2003)}
+    assert top == {2001: ["c6", "c5", "c4", "c3", "c2"], 2002: ["c0", "c6", "c5", "c4", "c3"], 2003: ["c0", "c6", "c5", "d", "c4"]}
+
+
 HEADER = ",".join(EXTRACT_COLUMNS)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from urbanstat.functions.parsing import readable_year
 from urbanstat.operators.ingest import observations
-from urbanstat.operators.joins import join_small, materialize
+from urbanstat.operators.joins import deal_rows, join_small, materialize
 from urbanstat.operators.ranking import top_k_per_group
 from urbanstat.operators.shares import share_of_group_total
 from urbanstat.schema import MILLION, SOURCE_YEAR_POS, TOP_K
@@ -51,8 +51,11 @@ def reports_as_known(both: DataFrame, fm: DataFrame) -> DataFrame:
     Both tables are :func:`published_observations`. Each report has only the rows published by then; a country without any
     is absent.
     """
-    published = both.select("published").union(fm.select("published")).distinct()
-    known = sorted(r[0] for r in published.collect())  # calendar years, so a few hundred at most
+    # Rows of each publication year: calendar years, so a few hundred at most.
+    n_both, n_fm = (dict(table.groupBy("published").agg(F.count("*")).collect()) for table in (both, fm))
+    known = sorted(n_both.keys() | n_fm.keys())
+    # Nearly every row of a city is a total of its own, so adding up before rows are dealt would only take memory.
+    both = deal_rows(both, sum(n_both.values()), "country", "city")
 
     def in_each_year(totals: DataFrame) -> DataFrame:
         holds = F.filter(F.lit(known).cast("array<int>"), lambda y: (y >= F.col("since")) & (F.col("until").isNull() | (y < F.col("until"))))
@@ -63,11 +66,14 @@ def reports_as_known(both: DataFrame, fm: DataFrame) -> DataFrame:
         return df.select("known_in", F.lit(report).alias("report"), "country", name.alias("label"), F.col(value).cast("double").alias("value"))
 
     group = ["known_in", "country"]
-    cities = in_each_year(materialize(totals_as_known(both, "city"), "city-history"))
-    countries = cities.groupBy(*group).agg(
+    cities = materialize(totals_as_known(both, "city"), "city-history")
+    # Totals that hold in the same years are added up and ranked once, before they are repeated for each of these years.
+    held = ["country", "since", "until"]
+    countries = cities.groupBy(*held).agg(
         F.sum("population").alias("population"), F.count_if(F.col("population") >= MILLION).alias("n_cities")
     )
-    top = top_k_per_group(cities, group, k=TOP_K)
+    countries = in_each_year(countries).groupBy(*group).agg(F.sum("population").alias("population"), F.sum("n_cities").alias("n_cities"))
+    top = top_k_per_group(in_each_year(top_k_per_group(cities, held, k=TOP_K).drop("rank")), group, k=TOP_K)
     sexes = in_each_year(totals_as_known(fm, "sex"))
     shares = share_of_group_total(sexes, group)
     return (
