@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from urbanstat.plans import history
 from urbanstat.plans import queries as q
+from urbanstat.plans.single_counts import single_counts
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +53,25 @@ def test_scan_reads_only_used_fields_with_pushed_filter(spark, sf_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "IsNotNull(value)" in plan
     assert "ReadSchema: struct<country_or_area:string,year:string,sex:string,city:string,value:string>" in plan
+
+
+def test_single_counts_are_dealt_before_they_are_sorted(spark, sf_dir):
+    plan = _plan(single_counts(q.both_extract(spark, sf_dir), with_rows=False))
+    assert plan.count("Exchange") == 1 and plan.rindex("SortAggregate") < plan.index("Exchange")
+
+
+def test_series_breaks_leave_out_fields_that_they_never_use(spark, sf_dir):
+    assert "value_footnotes" not in _plan(q.city_series_breaks_query(spark, sf_dir))
+
+
+def test_keys_of_names_are_shuffled_once_for_both_sides(spark, sf_dir):
+    found = q.city_name_misspellings_query(spark, sf_dir)
+    found.collect()
+    assert "ReusedExchange" in _plan(found) or _plan(found).count("name_keys") == 1
+
+
+def test_cities_are_dealt_before_their_past_totals_are_added_up(spark, sf_dir, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(history, "deal_rows", lambda df, rows, *by: dealt.append((rows, by)) or df)
+    q.reports_as_known_query(spark, sf_dir)
+    assert dealt == [(q.both_observations(spark, sf_dir).count(), ("country", "city"))]

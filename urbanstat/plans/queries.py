@@ -269,7 +269,7 @@ def city_name_misspellings_query(spark: SparkSession, data_dir: str) -> DataFram
 
 def city_series_breaks_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Years in which a city's series of single counts breaks."""
-    return city_series_breaks(single_counts(both_extract(spark, data_dir)))
+    return city_series_breaks(single_counts(both_extract(spark, data_dir), with_rows=False))
 
 
 def city_size_distribution_query(spark: SparkSession, data_dir: str) -> DataFrame:
