@@ -110,6 +110,14 @@ def test_each_batch_passes_on_the_rows_that_it_changed(spark, tmp_dir, landing):
     }
 
 
+def test_a_batch_of_few_changes_is_one_small_file(spark, tmp_dir, landing):
+    _land(spark, landing, "f0", [f"Country {i},2012,,Both,x,,,,,1," for i in range(40)])  # made-up countries
+    out = os.path.join(tmp_dir, "out")
+    run_live_report(spark, "country_population", f"{landing}/*", out)
+    assert current_report(spark, "country_population", out).count() == 40
+    assert sum(n.startswith("part-") for n in os.listdir(f"{out}/updates/batch-{0:012d}")) == 1
+
+
 def test_reading_a_log_takes_a_bounded_number_of_batches(spark, tmp_dir, monkeypatch):
     monkeypatch.setattr(batch_log, "FOLD_EVERY", 3)
     log = BatchLog(spark, f"{tmp_dir}/log", "country STRING, n BIGINT", ["country"])

@@ -97,9 +97,9 @@ def _changed_rows(figures: BatchLog, updates: BatchLog, report: LiveReport, batc
     return changed.unionByName(gone, allowMissingColumns=True)
 
 
-def _write_batch(output: str, report: LiveReport) -> Callable[[DataFrame, int], None]:
+def _write_batch(spark: SparkSession, output: str, report: LiveReport) -> Callable[[DataFrame, int], None]:
+    # The logs are read with the caller's session: a batch's own session has adaptive execution switched off.
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         updates = _updates(spark, output, report)
         if report.from_figures is None:
             updates.add(batch_id, batch)
@@ -131,7 +131,7 @@ def run_live_report(
         _figures(typed_stream(spark, source, max_files_per_trigger), wanted.figures)
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{output}/_checkpoint")
-        .foreachBatch(_write_batch(output, wanted))
+        .foreachBatch(_write_batch(spark, output, wanted))
     )
     if processing_time:
         return writer.trigger(processingTime=processing_time).start()
