@@ -104,6 +104,14 @@ def test_resumed_job_returns_the_rows_of_finished_reports(spark, inputs, tmp_dir
     assert _rows(jobs.run_text_reports_job(spark, other, other, out, resume=True)) == expected
 
 
+def test_resumed_job_takes_the_shared_city_records_from_the_stopped_run(spark, inputs, tmp_dir, monkeypatch):
+    expected = _rows(jobs.run_text_reports_job(spark, *inputs, os.path.join(tmp_dir, "whole")))
+    out = os.path.join(tmp_dir, "stopped")
+    jobs.run_text_reports_job(spark, *inputs, out, resume=True, only=("citiesMillion",))
+    monkeypatch.delattr(jobs.reports, "latest_city_records")
+    assert _rows(jobs.run_text_reports_job(spark, *inputs, out, resume=True)) == expected
+
+
 def test_csv_job_rerun_keeps_completed_folders(spark, inputs, tmp_dir):
     out = os.path.join(tmp_dir, "df")
     jobs.run_csv_reports_job(spark, *inputs, out, resume=True, only=("population",))

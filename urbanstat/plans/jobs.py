@@ -172,10 +172,16 @@ def run_csv_reports_job(
 # ---------------------------------------------------------------- text job
 
 
-def text_report_frames(both: DataFrame, fm: DataFrame, held: list[DataFrame] | None = None) -> dict:
-    """The four text reports as typed DataFrames (before formatting)."""
+def text_report_frames(
+    both: DataFrame, fm: DataFrame, held: list[DataFrame] | None = None, city_latest: DataFrame | None = None
+) -> dict:
+    """The four text reports as typed DataFrames (before formatting).
+
+    ``city_latest`` may be passed when each city's latest record is already computed.
+    """
     held = [] if held is None else held
-    city_latest = _persist(reports.latest_city_records(both), held)
+    if city_latest is None:
+        city_latest = _persist(reports.latest_city_records(both), held)
     population = reports.country_population(both)
     million = city_latest.groupBy("country").agg(F.count_if(F.col("population") >= MILLION).alias("n_cities"))
     top = ordered_list(top_k_per_group(city_latest, k=TOP_K))
@@ -218,6 +224,14 @@ def text_report_rows(name: str, df: DataFrame) -> DataFrame:
     return first.unionByName(second)
 
 
+def _stored_city_latest(spark: SparkSession, output: str, both: DataFrame, resume: bool) -> DataFrame:
+    """Each city's latest record, stored under ``output`` so that a resumed run doesn't read the extract for it again."""
+    name = "_shared/cityLatest"
+    if not (resume and storage.exists(spark, f"{output}/{name}")):  # it appears by a rename, whole or not at all
+        _place(spark, output, name, reports.latest_city_records(both).write.parquet)
+    return spark.read.parquet(f"{output}/{name}")
+
+
 def run_text_reports_job(
     spark: SparkSession,
     both_path: str,
@@ -229,7 +243,8 @@ def run_text_reports_job(
     """Read both extracts as headed CSV, write the four text reports under ``output``, return their rows.
 
     ``only`` limits the run to some of the reports. The rows are stored under ``_rows`` before their report
-    is complete, so a resumed run returns those of finished reports without computing them again.
+    is complete, so a resumed run returns those of finished reports without computing them again. Each city's
+    latest record, which two reports share, is stored under ``_shared`` and taken from there by a resumed run.
     """
     if not resume:
         _refuse_existing(spark, output, TEXT_REPORTS)
@@ -237,8 +252,11 @@ def run_text_reports_job(
     fm = observations(read_extract_csv(spark, fm_path))
     held: list[DataFrame] = []
     names = tuple(n for n in TEXT_REPORTS if n in (only or TEXT_REPORTS))
+    done = completed_reports(spark, output) if resume else []
+    shared = any(n in names and n not in done for n in ("citiesMillion", "top5cities"))
     try:
-        frames = {name: _persist(df, held) for name, df in text_report_frames(both, fm, held).items()}
+        city_latest = _stored_city_latest(spark, output, both, resume) if shared else None
+        frames = {name: _persist(df, held) for name, df in text_report_frames(both, fm, held, city_latest).items()}
 
         def write(name: str, path: str) -> None:
             write_text_report(text_lines(name, frames[name]), path)
